@@ -224,14 +224,16 @@ def propagate(vertices: DataFrame, edges: DataFrame,
               merge: Callable[[Column], Column],
               update: Callable[[Column, Column], Column],
               initial_message: Column | None = None,
-              max_iterations: int = 20) -> DataFrame:
+              max_iterations: int = 20, active_direction: str = "either") -> DataFrame:
     """Run user rules over a graph in supersteps (the vertex-program model).
 
     ``vertices`` has ``id`` and ``attr``; ``edges`` has ``src``, ``dst`` and
     ``attr``.  With ``initial_message`` every vertex first runs
-    ``update(attr, initial_message)``.  Then, each superstep, every edge whose
-    source changed in the previous step evaluates ``send(src_attr, dst_attr,
-    edge_attr)``; a null result sends nothing.  Messages to one vertex are
+    ``update(attr, initial_message)``.  Then, each superstep, every edge with an
+    active end evaluates ``send(src_attr, dst_attr, edge_attr)``; a null result
+    sends nothing.  A vertex is active when it was updated in the previous
+    step (all are at the start); ``active_direction`` says which end counts:
+    ``"out"`` (the source), ``"in"`` (the target), ``"either"`` or ``"both"``.  Messages to one vertex are
     combined with the aggregate ``merge`` (e.g. ``F.min``, ``F.sum``), and
     each vertex that received one takes ``update(attr, message)``.  The loop
     stops when no message is sent or after ``max_iterations`` supersteps.
@@ -242,10 +244,15 @@ def propagate(vertices: DataFrame, edges: DataFrame,
         state = state.select("id", update(F.col("attr"), initial_message).alias("attr"))
     state = materialize(state.withColumn("active", F.lit(True)))
     links = edges.select("src", "dst", F.col("attr").alias("edge_attr"))
+    condition = {"out": F.col("src_active"), "in": F.col("dst_active"),
+                 "either": F.col("src_active") | F.col("dst_active"),
+                 "both": F.col("src_active") & F.col("dst_active")}[active_direction]
     for _ in range(max_iterations):
-        src = state.filter("active").select(F.col("id").alias("src"), F.col("attr").alias("src_attr"))
-        dst = state.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr"))
-        messages = (links.join(src, "src").join(dst, "dst")
+        src = state.select(F.col("id").alias("src"), F.col("attr").alias("src_attr"),
+                           F.col("active").alias("src_active"))
+        dst = state.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr"),
+                           F.col("active").alias("dst_active"))
+        messages = (links.join(src, "src").join(dst, "dst").filter(condition)
                          .select("dst", send(F.col("src_attr"), F.col("dst_attr"),
                                              F.col("edge_attr")).alias("msg"))
                          .filter(F.col("msg").isNotNull())

@@ -53,7 +53,7 @@ def propagate(spark: SparkSession, folder: str, source: int = SOURCE,
 
     result = G.propagate(vertices, links, send=send, merge=F.min,
                          update=lambda attr, msg: F.least(attr, msg),
-                         max_iterations=max_iterations)
+                         max_iterations=max_iterations, active_direction="out")
     return result.select("id", F.col("attr").alias("distance"))
 
 

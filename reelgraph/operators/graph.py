@@ -130,7 +130,7 @@ def spread_hot_sources(edges: DataFrame, degrees: DataFrame, max_edges_per_task:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
-             max_edges_per_task: int = 5_000_000) -> DataFrame:
+             max_edges_per_task: int = 5_000_000, max_broadcast_vertices: int = 1_000_000) -> DataFrame:
     """Damped rank propagation with the update rule of the follower reports.
 
     N is the number of vertices with an out-edge.  Every vertex starts at 1/N.
@@ -138,31 +138,51 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
     ``(1 - damping) / N + damping * sum(rank(u) / outdeg(u))`` over its in-edges
     (parallel edges count); a vertex without in-edges keeps its rank.  Sinks
     pass nothing on and ranks are not normalised.
+
+    When the vertex table has at most ``max_broadcast_vertices`` rows (counted
+    once), each round broadcasts the per-vertex shares to the edge scan and
+    the new sums back to the vertex table: the edges are never shuffled and a
+    vertex with very many out-edges is spread over the input splits.  Beyond
+    that bound, the edges are hash-partitioned once on (src, salt), with the
+    out-edges of hot vertices salted over several buckets, and only vertex
+    values are shuffled each round.
     """
     links = edges.select("src", "dst")
     degrees = materialize(out_degrees(links))
     n = degrees.count()
-    vertices = vertex_ids(links)
+    vertices = materialize(vertex_ids(links).join(degrees, "id", "left")
+                           .select("id", F.coalesce("out_degree", F.lit(0)).alias("out_degree")))
     if n == 0:
-        return vertices.withColumn("rank", F.lit(None).cast("double"))
+        return vertices.select("id", F.lit(None).cast("double").alias("rank"))
+    base = F.lit((1.0 - damping) / n)
+    ranks = materialize(vertices.withColumn("rank", F.lit(1.0 / n)))
+
+    def step(total: Column) -> Column:
+        return F.when(total.isNotNull(), base + F.lit(damping) * total).otherwise(F.col("rank"))
+
+    if vertices.count() <= max_broadcast_vertices:
+        for _ in range(iterations):
+            shares = ranks.filter(F.col("out_degree") > 0).select(
+                F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
+            sums = (links.join(F.broadcast(shares), "src")
+                         .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("total")))
+            ranks = materialize(ranks.join(F.broadcast(sums), "id", "left")
+                                     .select("id", "out_degree", step(F.col("total")).alias("rank")))
+        return ranks.select("id", "rank")
+
     salted = spread_hot_sources(links, degrees, max_edges_per_task)
     buckets = degrees.select(
         F.col("id").alias("src"), "out_degree",
         F.ceil(F.col("out_degree") / F.lit(max_edges_per_task)).cast("int").alias("n_buckets"))
-    base = (1.0 - damping) / n
-    ranks = materialize(vertices.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(iterations):
         shares = (ranks.select(F.col("id").alias("src"), "rank").join(buckets, "src")
                        .select("src", (F.col("rank") / F.col("out_degree")).alias("share"),
                                F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1)).alias("salt")))
         sums = (shares.join(salted, ["src", "salt"])
                       .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("total")))
-        ranks = materialize(
-            ranks.join(sums, "id", "left")
-                 .select("id", F.when(F.col("total").isNotNull(),
-                                      F.lit(base) + F.lit(damping) * F.col("total"))
-                                .otherwise(F.col("rank")).alias("rank")))
-    return ranks
+        ranks = materialize(ranks.join(sums, "id", "left")
+                                 .select("id", "out_degree", step(F.col("total")).alias("rank")))
+    return ranks.select("id", "rank")
 
 
 # --------------------------------------------------------------------------

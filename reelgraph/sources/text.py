@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgraph.functions.feed import rows_where
 from reelgraph.operators.graph import follow_edges
 
 Field = tuple[str, str]
@@ -62,10 +63,10 @@ def scan_delimited(spark: SparkSession, path: str, fields: Sequence[Field], sep:
     rows = lines.filter(clean != "").select(*cols, bad.alias(_BAD), F.col("value").alias("_line"))
     names = [n for n, _ in fields]
     if on_error == "drop":
-        return rows.filter(~F.col(_BAD)).select(*names)
+        return rows_where(rows, ~F.col(_BAD)).select(*names)
     if on_error == "fail":
         guard = F.when(F.col(_BAD), F.raise_error(F.concat(F.lit("malformed line: "), F.col("_line"))))
-        return rows.filter(guard.isNull()).select(*names)
+        return rows_where(rows, guard.isNull()).select(*names)
     return rows.select(*names)
 
 

@@ -294,8 +294,10 @@ def propagate(vertices: DataFrame, edges: DataFrame,
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return (pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
-                 .union(pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v"))))
+    """Each undirected edge in both directions, from one pass over ``pairs``."""
+    both = F.explode(F.array(F.struct(F.col("hi").alias("u"), F.col("lo").alias("v")),
+                             F.struct(F.col("lo").alias("u"), F.col("hi").alias("v"))))
+    return pairs.select(both.alias("e")).select("e.u", "e.v")
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -318,7 +320,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), until the edge
-    set stops changing.  Each step is a grouped minimum and a join, linear in
+    set stops changing, which happens exactly when it is a set of stars.  Each step is a grouped minimum and a join, linear in
     the edges, and the number of rounds grows only logarithmically with the
     graph, unlike label propagation whose rounds grow with the diameter.
     Edges are kept as (hi, lo) pairs with hi > lo; at the end every vertex
@@ -330,11 +332,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
              .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
              .distinct())
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(materialize(_large_star(pairs))))
-        unchanged = (nxt.count() == pairs.count()
-                     and nxt.subtract(pairs).isEmpty())
-        pairs = nxt
-        if unchanged:
+        pairs = materialize(_small_star(_large_star(pairs)))
+        # The steps leave the edges unchanged exactly when they form stars,
+        # i.e. no edge points at a vertex that itself points further.
+        inner = pairs.select(F.col("hi").alias("lo")).distinct()
+        if pairs.join(inner, "lo", "left_semi").isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelgraph.operators import graph as G
 from reelgraph.operators.iteration import materialize
 from reelgraph.operators.ranking import top_k, top_k_per_group
+from reelgraph.operators.sets import union_tagged
 from reelgraph.session import workspace
 from reelgraph.sources import tables
 from reelgraph.sources.state import RoundStore
@@ -284,16 +285,12 @@ def graph_summary(e: DataFrame) -> DataFrame:
     aggregation produces the whole row (no join of one-row results).
     """
     pairs = (e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
-              .select(F.lit("edge").alias("kind"), F.col("copies"),
-                      (F.col("src") == F.col("dst")).alias("is_self"),
-                      F.lit(None).cast("boolean").alias("follows"),
-                      F.lit(None).cast("boolean").alias("followed")))
+              .select("copies", (F.col("src") == F.col("dst")).alias("is_self")))
     roles = (e.select(F.col("src").alias("id"), F.lit(True).alias("f"), F.lit(False).alias("d"))
               .union(e.select(F.col("dst").alias("id"), F.lit(False).alias("f"), F.lit(True).alias("d")))
               .groupBy("id").agg(F.max("f").alias("follows"), F.max("d").alias("followed"))
-              .select(F.lit("vertex").alias("kind"), F.lit(None).cast("bigint").alias("copies"),
-                      F.lit(None).cast("boolean").alias("is_self"), "follows", "followed"))
-    both = pairs.unionByName(roles)
+              .select("follows", "followed"))
+    both = union_tagged("kind", edge=pairs, vertex=roles)
     edge, vertex = F.col("kind") == "edge", F.col("kind") == "vertex"
     return both.agg(
         F.coalesce(F.sum(F.when(edge, F.col("copies"))), F.lit(0)).cast("bigint").alias("n_edges"),

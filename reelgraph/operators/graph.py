@@ -78,13 +78,18 @@ def relax(state: DataFrame, edges: DataFrame) -> DataFrame:
 def hop_distances(edges: DataFrame, sources: Sequence[int], max_hops: int = 5,
                   seeds: DataFrame | None = None, start_round: int = 0,
                   visited: DataFrame | None = None,
-                  on_round: Callable[[int, DataFrame], DataFrame] | None = None) -> DataFrame:
+                  on_round: Callable[[int, DataFrame], DataFrame] | None = None,
+                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Least hop count from the seeded sources, for vertices within ``max_hops``.
 
     Only the newly reached vertices (the frontier) send offers, so each round
-    touches the edges of one distance layer.  ``on_round(round, frontier)`` may
-    persist each finished layer and return the stored copy (restartable runs
-    pass the last stored layer as ``seeds`` with its round and ``visited``).
+    touches the edges of one distance layer.  The frontier and the reached
+    set are counted every round (the count also ends the loop); while either
+    holds at most ``max_broadcast_rows`` rows it is broadcast, so the edge
+    scan joins it without a shuffle and a vertex with very many out-edges is
+    spread over the input splits.  ``on_round(round, frontier)`` may persist
+    each finished layer and return the stored copy (restartable runs pass the
+    last stored layer as ``seeds`` with its round and ``visited``).
     """
     frontier = seeds if seeds is not None else seeded_sources(edges, sources)
     if on_round is None:
@@ -92,17 +97,27 @@ def hop_distances(edges: DataFrame, sources: Sequence[int], max_hops: int = 5,
     elif seeds is None:
         frontier = on_round(0, frontier)
     reached = visited if visited is not None else frontier
+    n_frontier = frontier.count()
+    n_reached = reached.count() if visited is not None else n_frontier
     links = edges.select("src", "dst")
+
+    def small(df: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(df) if rows <= max_broadcast_rows else df
+
     for hop in range(start_round + 1, max_hops + 1):
-        nxt = (frontier.select(F.col("id").alias("src"))
-                       .join(links, "src")
-                       .select(F.col("dst").alias("id")).distinct()
-                       .join(reached.select("id"), "id", "left_anti")
-                       .withColumn("distance", F.lit(hop)))
+        if n_frontier == 0:
+            break
+        sending = small(frontier.select(F.col("id").alias("src")), n_frontier)
+        nxt = (links.join(sending, "src")
+                    .select(F.col("dst").alias("id")).distinct()
+                    .join(small(reached.select("id"), n_reached), "id", "left_anti")
+                    .withColumn("distance", F.lit(hop)))
         nxt = on_round(hop, nxt) if on_round else materialize(nxt)
-        if nxt.isEmpty():
+        n_frontier = nxt.count()
+        if n_frontier == 0:
             break
         reached = reached.unionByName(nxt)
+        n_reached += n_frontier
         frontier = nxt
     return reached
 

@@ -87,7 +87,10 @@ def start_daily_counts_watermark(stream: DataFrame, out_dir: str, checkpoint: st
 def start_arrival_volume(stream: DataFrame, out_dir: str, checkpoint: str, max_days: int = 7,
                          available_now: bool = True) -> StreamingQuery:
     """Rows and late rows per hour of arrival, upserted into ``out_dir``."""
-    hourly = (stream.groupBy(F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz").alias("hour_start"))
+    t = F.col("loaded_at")
+    # Built from the stored fields so no session time zone is involved.
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    hourly = (stream.groupBy(hour.alias("hour_start"))
                     .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(is_late(max_days)).alias("n_late")))
     return _start_upsert(hourly, ["hour_start"], out_dir, checkpoint, available_now)
 

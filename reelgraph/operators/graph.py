@@ -204,15 +204,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
 # Weighted shortest paths
 
 
-def shortest_paths(edges: DataFrame, source: int, max_rounds: int | None = None) -> DataFrame:
+def shortest_paths(edges: DataFrame, source: int, max_rounds: int | None = None,
+                   max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Least total weight from ``source`` to every vertex; +Infinity if unreachable.
 
     Bellman-Ford over the frontier of improved vertices: only vertices whose
     distance dropped in the last round send offers.  Rows with a null weight
     are not edges (their ends are still vertices); of parallel edges only the
-    lightest matters.  Without negative cycles no path needs more rounds than
-    there are vertices, so reaching that many rounds (or ``max_rounds``)
-    raises instead of looping forever.
+    lightest matters.  The improved set is counted each round (which also
+    ends the loop) and broadcast while it has at most ``max_broadcast_rows``
+    rows.  Without negative cycles no path needs more rounds than there are
+    vertices, so reaching that many rounds (or ``max_rounds``) raises instead
+    of looping forever.
     """
     spark = edges.sparkSession
     vertices = materialize(vertex_ids(edges))
@@ -220,22 +223,25 @@ def shortest_paths(edges: DataFrame, source: int, max_rounds: int | None = None)
     cap = max_rounds if max_rounds is not None else max(n_vertices, 1)
     links = materialize(edges.filter(F.col("weight").isNotNull())
                              .groupBy("src", "dst").agg(F.min("weight").alias("weight")))
-    reached = materialize(vertices.filter(F.col("id") == F.lit(source))
-                                  .withColumn("distance", F.lit(0.0)))
-    if reached.isEmpty():
-        reached = materialize(spark.createDataFrame([(source, 0.0)], "id bigint, distance double"))
-    frontier = reached
+    reached = materialize(spark.createDataFrame([(source, 0.0)], "id bigint, distance double"))
+    frontier, n_frontier = reached, 1
     rounds = 0
+
+    def small(df: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(df) if rows <= max_broadcast_rows else df
+
     while True:
-        offers = (frontier.select(F.col("id").alias("src"), F.col("distance").alias("base"))
-                          .join(links, "src")
-                          .groupBy(F.col("dst").alias("id"))
-                          .agg(F.min(F.col("base") + F.col("weight")).alias("offer")))
+        sending = small(frontier.select(F.col("id").alias("src"), F.col("distance").alias("base")),
+                        n_frontier)
+        offers = (links.join(sending, "src")
+                       .groupBy(F.col("dst").alias("id"))
+                       .agg(F.min(F.col("base") + F.col("weight")).alias("offer")))
         improved = materialize(
             offers.join(reached, "id", "left")
                   .filter(F.col("distance").isNull() | (F.col("offer") < F.col("distance")))
                   .select("id", F.col("offer").alias("distance")))
-        if improved.isEmpty():
+        n_frontier = improved.count()
+        if n_frontier == 0:
             break
         rounds += 1
         if rounds >= cap:
@@ -243,8 +249,8 @@ def shortest_paths(edges: DataFrame, source: int, max_rounds: int | None = None)
                 f"shortest paths still improving after {rounds} rounds: "
                 "a negative cycle is reachable from the source")
         reached = materialize(
-            reached.join(improved.withColumnRenamed("distance", "better"), "id", "full")
-                   .select("id", F.coalesce("better", "distance").alias("distance")))
+            reached.join(small(improved.select("id"), n_frontier), "id", "left_anti")
+                   .unionByName(improved))
         frontier = improved
     return (vertices.join(reached, "id", "left")
                     .select("id", F.coalesce("distance", F.lit(INFINITY)).alias("distance")))

@@ -86,6 +86,7 @@ def test_staff_examples(spark, tables):
 
 def test_text_scans_and_errors(spark, tmp_path):
     path = tmp_path / "ratings.txt"
+    # Made-up lines; the second is deliberately malformed.
     path.write_text("1,2,4,2020-01-01\n1,2,x,2020-01-01\n3,4,5,2020-02-02\r\n")
     dropped = text.scan_ratings(spark, str(path), on_error="drop").collect()
     assert [(r.movie_id, r.rating) for r in dropped] == [(1, 4), (3, 5)]

@@ -1,4 +1,4 @@
-"""Rating reports on the reference project's small sample and on odd rows."""
+"""Rating reports on a small 15-row sample and on odd rows."""
 
 import datetime as dt
 
@@ -10,7 +10,7 @@ from conftest import RATING_SCHEMA, TITLE_SCHEMA
 
 DAY = dt.date(2022, 8, 5)
 LOAD = dt.datetime(2022, 8, 6, 1, 2, 3)
-# movie -> [(user, rating)], the published 15-row sample
+# movie -> [(user, rating)]: a 15-row sample with known report lines
 SAMPLE = {32: [(15, 4), (12, 3), (10, 1)],
           45: [(10, 2), (11, 4), (15, 4), (13, 5), (12, 2)],
           67: [(12, 3), (15, 4), (10, 2), (13, 2), (11, 1), (14, 2), (16, 2)]}

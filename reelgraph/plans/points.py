@@ -10,6 +10,7 @@ the k new centres travel back to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,18 @@ def kmeans(points: DataFrame, centres: list[tuple[int, float, float]], max_round
     the points whose centre changed; the loop ends when none changed or after
     ``max_rounds``.  Returns (centres, points per centre in the last round).
     """
-    usable = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).select("x", "y")
+    # Read once and kept (memory, spilling to disk) for all rounds; a lost
+    # block is recomputed from the source.
+    usable = (points.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).select("x", "y")
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        centres, counts = _lloyd_rounds(usable, centres, max_rounds)
+    finally:
+        usable.unpersist()
+    return centres, counts
+
+
+def _lloyd_rounds(usable: DataFrame, centres: list[tuple[int, float, float]], max_rounds: int):
     previous = None
     counts: dict[int, int] = {}
     for _ in range(max_rounds):

@@ -215,9 +215,11 @@ FROM movie_ratings WHERE rated_on IS NOT NULL GROUP BY rated_on
 def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct raters per movie (HyperLogLog++, relative std. error ``rsd``).
 
-    Sketches merge map-side, so the estimate costs one small state per movie
-    per task however many rows a movie holds; repeated rows hash alike and
-    never raise it.
+    Sketches merge map-side, so the estimate costs one fixed-size state per
+    movie per task (about 12 KB at the default ``rsd``; the aggregation spills
+    when a task holds too many) however many rows a movie holds; repeated rows
+    hash alike and never raise it.  The default keeps small movies, where the
+    estimator is least exact, well inside a 10% error.
     """
     r = tables.ratings(spark, folder, "movie_id", "user_id")
     return r.groupBy("movie_id").agg(

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.text import delimited, fixed
 from reelgraph.operators import graph as G
+from reelgraph.plans import feed as feed_plans
 from reelgraph.plans import follows as follow_plans
 from reelgraph.plans import points as point_plans
+from reelgraph.plans import quality as quality_plans
 from reelgraph.plans import ratings as rating_plans
 from reelgraph.plans import staff as staff_plans
 from reelgraph.session import get_session
@@ -125,7 +127,35 @@ def _top_ranks(ranks: DataFrame, k: int) -> DataFrame:
     return best.select("position", "id", "rank")
 
 
-def run(spark: SparkSession, job_name: str, args: argparse.Namespace) -> DataFrame:
+def _write_jobs(spark: SparkSession, job_name: str, args: argparse.Namespace) -> bool:
+    """Jobs that write tables rather than report lines."""
+    if job_name == "load_follow_edges":
+        edges = load(spark, args.follows, "follows").select(
+            F.col("follower_id").alias("src_id"), F.col("user_id").alias("dst_id"))
+        edges.write.mode("overwrite").parquet(args.out)
+    elif job_name == "ingest_rating_lines":
+        result = feed_plans.ingest(spark.read.parquet(args.lines), args.out)
+        print(f"loaded {result.n_loaded} lines, quarantined {result.n_quarantined}")
+    elif job_name == "clean_ratings":
+        quality_plans.write_clean_ratings(load(spark, args.ratings, "ratings"), args.out)
+    elif job_name == "restartable_hop_distances":
+        if not args.state:
+            raise SystemExit("restartable_hop_distances needs --state")
+        edges = _edges(load(spark, args.follows, "follows"))
+        result = follow_plans.restartable_distances(edges, args.state, follow_plans.SOURCES,
+                                                    args.max_hops or 5)
+        write_report(result, delimited("id", "distance"), args.out)
+    else:
+        return False
+    return True
+
+
+WRITE_JOBS = ["load_follow_edges", "ingest_rating_lines", "clean_ratings", "restartable_hop_distances"]
+
+
+def run(spark: SparkSession, job_name: str, args: argparse.Namespace) -> DataFrame | None:
+    if _write_jobs(spark, job_name, args):
+        return None
     job = JOBS[job_name]
     frames = []
     for kind in job.inputs:
@@ -148,9 +178,11 @@ def run(spark: SparkSession, job_name: str, args: argparse.Namespace) -> DataFra
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reelgraph", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, *WRITE_JOBS]))
     for kind in TEXT_FIELDS:
         parser.add_argument(f"--{kind}", help=f"{kind} table (.parquet or delimited text)")
+    parser.add_argument("--lines", help="raw feed table (.parquet with file_name, line_no, line)")
+    parser.add_argument("--state", help="state folder of a restartable job")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--k", type=int, help="rows to keep in top-k reports")
     parser.add_argument("--max-hops", dest="max_hops", type=int)

@@ -63,3 +63,22 @@ def test_rank_plans_stay_flat(spark, folder):
     short = len(optimized(G.pagerank(e, iterations=2)))
     long = len(optimized(G.pagerank(e, iterations=6)))
     assert long <= short * 1.2
+
+
+def test_hot_movie_is_combined_before_the_shuffle(spark, tables):
+    import datetime as dt
+
+    from conftest import RATING_SCHEMA, TITLE_SCHEMA
+
+    day, load = dt.date(2005, 1, 1), dt.datetime(2005, 1, 2)
+    # Made-up skewed ratings: movie 217 holds a third of all rows.
+    rows = [(217, u, 1 + u % 5, day, load) for u in range(3000)]
+    rows += [(m, u, 1 + (m + u) % 5, day, load) for m in range(1, 301) for u in range(20)]
+    folder = tables(movie_ratings=(rows, RATING_SCHEMA),
+                    movie_titles=([(217, "1999", "Hot"), (5, "1999", "Cold")], TITLE_SCHEMA))
+    df = ratings.top_titles(spark, folder)
+    text = plan(df)
+    exchange = text.index("Exchange hashpartitioning(movie_id")
+    assert "partial_sum(rating" in text[exchange:]
+    got = {r.title: r.avg_rating for r in df.collect()}
+    assert got["Hot"] == sum(1 + u % 5 for u in range(3000)) / 3000

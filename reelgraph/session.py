@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoint files of finished loop rounds are removed by Spark once no
+    # DataFrame refers to them, instead of piling up in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (de-duplication keys, running aggregates) lives in
     # RocksDB on local disk with changelog checkpoints, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":

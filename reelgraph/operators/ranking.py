@@ -32,17 +32,20 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], k: int, order: Sequenc
 def global_positions(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Number all rows 1..n by ``order`` without moving them into one task.
 
-    Rows are range-partitioned and sorted on the order, each partition numbers
-    its own rows, and a running total of the per-partition counts (one row per
-    partition) gives each partition its offset.  The sorted, partition-tagged
-    rows are checkpointed once so both passes see the same partitioning.
+    Rows are range-partitioned and sorted on the order; inside each sorted
+    partition the generated row id minus the partition's base gives the local
+    row number, so no further shuffle is needed.  A running total over the
+    per-partition counts (one row per partition, broadcast) gives each
+    partition its offset.  The numbered rows are checkpointed once so both
+    uses see the same partitioning.
     """
     part, local, offset = "_part", "_local", "_offset"
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                .withColumn(part, F.spark_partition_id()).checkpoint())
-    numbered = ranged.withColumn(
-        local, F.row_number().over(Window.partitionBy(part).orderBy(*order)))
-    counts = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+    base = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    numbered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn(part, F.spark_partition_id())
+                  .withColumn(local, F.monotonically_increasing_id() - base + 1)
+                  .checkpoint())
+    counts = numbered.groupBy(part).agg(F.max(local).alias("_n"))
     offsets = counts.select(part, F.coalesce(F.sum("_n").over(
         Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(offset))
     return (numbered.join(F.broadcast(offsets), part)

@@ -77,9 +77,12 @@ def start_daily_counts_watermark(stream: DataFrame, out_dir: str, checkpoint: st
     events = (stream.filter(F.col("rated_on").isNotNull())
                     .withColumn("event_time", F.col("rated_on").cast("timestamp"))
                     .withWatermark("event_time", f"{lateness_days} days"))
-    daily = (events.groupBy(F.window("event_time", "1 day").alias("w"))
+    # Each rating day is one event-time instant (its midnight in the session
+    # time zone), so grouping on it is exact in any zone; fixed-size windows
+    # would be aligned to UTC days instead.
+    daily = (events.groupBy("event_time")
                    .agg(F.count(F.lit(1)).alias("n_ratings"))
-                   .select(F.to_date(F.col("w.start")).alias("rated_on"), "n_ratings"))
+                   .select(F.to_date("event_time").alias("rated_on"), "n_ratings"))
     return (_writer(daily, checkpoint, available_now, "append")
             .format("parquet").option("path", out_dir).start())
 

@@ -385,11 +385,16 @@ def suggestions(e: DataFrame, k: int = 10) -> DataFrame:
     links = materialize(distinct_links(e))
     first = links.select(F.col("src").alias("account_id"), F.col("dst").alias("mid"))
     second = links.select(F.col("src").alias("mid"), F.col("dst").alias("suggested_id"))
-    scores = (first.join(second, "mid")
-                   .filter(F.col("suggested_id") != F.col("account_id"))
-                   .groupBy("account_id", "suggested_id").agg(F.count(F.lit(1)).alias("score")))
-    known = links.select(F.col("src").alias("account_id"), F.col("dst").alias("suggested_id"))
-    fresh = scores.join(known, ["account_id", "suggested_id"], "left_anti")
+    paths = (first.join(second, "mid")
+                  .filter(F.col("suggested_id") != F.col("account_id"))
+                  .select("account_id", "suggested_id", F.lit(1).alias("path"), F.lit(0).alias("known")))
+    # Existing follows ride in the same aggregation as tagged rows, so ruling
+    # them out needs no join of its own.
+    known = links.select(F.col("src").alias("account_id"), F.col("dst").alias("suggested_id"),
+                         F.lit(0).alias("path"), F.lit(1).alias("known"))
+    fresh = (paths.unionByName(known).groupBy("account_id", "suggested_id")
+                  .agg(F.sum("path").cast("bigint").alias("score"), F.max("known").alias("known"))
+                  .filter((F.col("known") == 0) & (F.col("score") > 0)))
     best = top_k_per_group(fresh, ["account_id"], k, [F.desc("score"), F.asc("suggested_id")])
     return best.select("account_id", "position", "suggested_id", "score")
 

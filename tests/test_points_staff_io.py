@@ -63,8 +63,21 @@ def test_kmeans_matches_numpy(spark, data_dir):
     for cid, (x, y, n) in expected.items():
         assert got[cid].n_points == n
         assert got[cid].x == pytest.approx(x) and got[cid].y == pytest.approx(y)
-    clusters = points.kmeans_clusters(spark, folder)
-    assert clusters.count() == len(p)
+    clusters = points.kmeans_clusters(spark, folder).collect()
+    assert len(clusters) == len(p)
+    ids = sorted(expected)
+    centres = np.array([[got[c].x, got[c].y] for c in ids])
+    want = {}
+    for r in p:
+        if r.x is None or r.y is None:
+            want.setdefault(r.point_id, []).append(None)
+        else:
+            d = np.sqrt(((centres - np.array([r.x, r.y])) ** 2).sum(axis=1))
+            want.setdefault(r.point_id, []).append(ids[int(d.argmin())])
+    have = {}
+    for r in clusters:
+        have.setdefault(r.point_id, []).append(r.centroid_id)
+    assert {k: sorted(v, key=str) for k, v in have.items()} == {k: sorted(v, key=str) for k, v in want.items()}
 
 
 STAFF = [("Smith", 1, "23 Park Ave"), ("Jones", 2, "100 Main St"), ("Mary", 1, "35 S. Center Str")]

@@ -167,3 +167,22 @@ def test_factor_model_beats_mean_on_held_out(spark, data_dir):
     recs = recommend.recommend_unrated(model, train, k=5)
     rated = {(x.user_id, x.movie_id) for x in train.select("user_id", "movie_id").collect()}
     assert all((x.user_id, x.movie_id) not in rated for x in recs.collect())
+
+
+def test_command_line_rank_and_staff_lines(spark, tmp_path):
+    import argparse
+
+    graph = tmp_path / "g.csv"
+    graph.write_text("2,1\n3,1\n3,2\n4,2\n4,3\n5,3\n6,4\n1,5\n3,7\n")
+    out = str(tmp_path / "rank")
+    cli.run(spark, "pagerank_top", argparse.Namespace(follows=str(graph), out=out, k=3, print=False))
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert lines == ["           3\t0.262676", "           4\t0.172891", "           6\t0.172502"]
+    emp, dep = tmp_path / "e.txt", tmp_path / "d.txt"
+    emp.write_text("Smith,1,23 Park Ave\nJones,2,100 Main St\nMary,1,35 S. Center Str, Apt 4\n")
+    dep.write_text("CSE,1\nEE,2\n")
+    out2 = str(tmp_path / "staff")
+    cli.run(spark, "employee_departments",
+            argparse.Namespace(employees=str(emp), departments=str(dep), out=out2, print=False))
+    assert sorted(r.value for r in spark.read.text(out2).collect()) == [
+        "Jones,EE,100 Main St", "Mary,CSE,35 S. Center Str, Apt 4", "Smith,CSE,23 Park Ave"]

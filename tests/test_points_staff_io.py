@@ -164,9 +164,21 @@ def test_factor_model_beats_mean_on_held_out(spark, data_dir):
     mean = train.select(F.avg("rating")).first()[0]
     base = test.select(F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2))).first()[0]
     assert rmse < 0.9 * base
-    recs = recommend.recommend_unrated(model, train, k=5)
+    recs = recommend.recommend_unrated(model, train, k=5).collect()
     rated = {(x.user_id, x.movie_id) for x in train.select("user_id", "movie_id").collect()}
-    assert all((x.user_id, x.movie_id) not in rated for x in recs.collect())
+    assert all((x.user_id, x.movie_id) not in rated for x in recs)
+    # Brute force: score every (account, movie) pair with the same model.
+    users = {r.user_id: r for r in model.user_factors.join(model.user_bias, "user_id").collect()}
+    movies = {r.movie_id: r for r in model.movie_factors.join(model.movie_bias, "movie_id").collect()}
+    got = {}
+    for x in recs:
+        got.setdefault(x.user_id, []).append((x.position, x.movie_id))
+    for uid in sorted(users)[:40]:
+        u = users[uid]
+        scores = sorted(((-(model.mean + u.user_bias + m.movie_bias + float(np.dot(u.uf, m.mf))), mid)
+                         for mid, m in movies.items() if (uid, mid) not in rated))
+        want = [mid for _, mid in scores[:5]]
+        assert [mid for _, mid in sorted(got.get(uid, []))] == want
 
 
 def test_command_line_rank_and_staff_lines(spark, tmp_path):

@@ -34,18 +34,22 @@ def shortest_path_histogram(spark: SparkSession, folder: str, source: int = SOUR
 
 
 def propagate(spark: SparkSession, folder: str, source: int = SOURCE,
-              max_iterations: int = 1000) -> DataFrame:
+              max_iterations: int | None = None) -> DataFrame:
     """Shortest distances from ``source`` written as user rules for the generic
     superstep operator: a vertex sends ``distance + weight`` along an edge when
     that beats the target's distance, messages combine with ``min``, and a
     vertex keeps the lesser of its distance and the message.  Gives the same
     finite distances as ``shortest_paths``; unreached vertices stay +Infinity.
+    The superstep cap defaults to the number of vertices, which no shortest
+    path can exceed without a negative cycle.
     """
     w = weighted(spark, folder)
     links = (w.filter(F.col("weight").isNotNull())
               .groupBy("src", "dst").agg(F.min("weight").alias("attr")))
     vertices = G.vertex_ids(w).select(
         "id", F.when(F.col("id") == F.lit(source), F.lit(0.0)).otherwise(F.lit(math.inf)).alias("attr"))
+    if max_iterations is None:
+        max_iterations = max(vertices.count(), 1)
 
     def send(src_attr, dst_attr, edge_attr):
         offer = src_attr + edge_attr

@@ -28,7 +28,7 @@ STRIDE = 4
 SIZES = (4, 8, 16, 32, 64)   # words in a window; an item uses the largest within two thirds of its words
 MIN_WORDS = 7                # shorter items can't be told from chance
 REPETITIONS = 4
-SAMPLED = 4
+SAMPLED = 7                  # places of a walk, which often stands still between two
 MAX_EDITS = 0.2              # of the item's words
 BLOCK = 20_000
 _U = np.uint64
@@ -108,7 +108,10 @@ class LeakFinder:
             if high - low == len(item) and (words[low:high] == item).all():
                 edits = 0
             else:
-                edits = edit_distance(item, words[max(low - most, bounds[text]):min(high + most, bounds[text + 1])])
+                region = words[max(low - most, bounds[text]):min(high + most, bounds[text + 1])]
+                edits = len(item) - int(np.isin(item, region).sum())  # a missing word takes an edit at least
+                if edits <= most:
+                    edits = edit_distance(item, region)
             if edits <= most:
                 best[text, n] = min(edits, best.get((text, n), edits))
         return [(text, self.items[n][0], edits, len(self.items[n][1])) for (text, n), edits in sorted(best.items())]

@@ -38,6 +38,10 @@ TEXT_FIELDS = {
 REST_IN_LAST = {"titles", "employees"}
 
 
+def _hops(args) -> int:
+    return follow_plans.MAX_HOPS if args.max_hops is None else args.max_hops
+
+
 def load(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A table from Parquet, or from delimited text with the kind's schema."""
     if path.rstrip("/").endswith(".parquet"):
@@ -96,12 +100,12 @@ JOBS: dict[str, Job] = {
             F.concat("ename", F.lit(" "), "dname").alias("label")),
         lambda: F.col("label")),
     "hop_distances": Job(
-        ("follows",), lambda f, a: G.hop_distances(_edges(f), follow_plans.SOURCES, a.max_hops or 5),
+        ("follows",), lambda f, a: G.hop_distances(_edges(f), follow_plans.SOURCES, _hops(a)),
         lambda: delimited("id", "distance")),
     "hop_histogram": Job(
         ("follows",),
         lambda f, a: follow_plans.histogram_of(G.hop_distances(_edges(f), follow_plans.SOURCES,
-                                                               a.max_hops or 5)),
+                                                               _hops(a))),
         lambda: F.format_string("(%d,%d)", F.col("distance"), F.col("n_vertices")),
         lambda: [F.col("distance")], single_file=True),
     "pagerank_top": Job(
@@ -143,7 +147,7 @@ def _write_jobs(spark: SparkSession, job_name: str, args: argparse.Namespace) ->
             raise SystemExit("restartable_hop_distances needs --state")
         edges = _edges(load(spark, args.follows, "follows"))
         result = follow_plans.restartable_distances(edges, args.state, follow_plans.SOURCES,
-                                                    args.max_hops or 5)
+                                                    _hops(args))
         write_report(result, delimited("id", "distance"), args.out)
     else:
         return False

@@ -14,6 +14,7 @@ several partitions so no task holds all of them.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
 
@@ -265,7 +266,7 @@ def propagate(vertices: DataFrame, edges: DataFrame,
               merge: Callable[[Column], Column],
               update: Callable[[Column, Column], Column],
               initial_message: Column | None = None,
-              max_iterations: int = 20, active_direction: str = "either") -> DataFrame:
+              max_iterations: int | None = None, active_direction: str = "either") -> DataFrame:
     """Run user rules over a graph in supersteps (the vertex-program model).
 
     ``vertices`` has ``id`` and ``attr``; ``edges`` has ``src``, ``dst`` and
@@ -277,18 +278,18 @@ def propagate(vertices: DataFrame, edges: DataFrame,
     ``"out"`` (the source), ``"in"`` (the target), ``"either"`` or ``"both"``.  Messages to one vertex are
     combined with the aggregate ``merge`` (e.g. ``F.min``, ``F.sum``), and
     each vertex that received one takes ``update(attr, message)``.  The loop
-    stops when no message is sent or after ``max_iterations`` supersteps.
+    stops when no message is sent or after ``max_iterations`` supersteps, if given.
     Returns ``id, attr``.
     """
     state = vertices.select("id", "attr")
     if initial_message is not None:
         state = state.select("id", update(F.col("attr"), initial_message).alias("attr"))
     state = materialize(state.withColumn("active", F.lit(True)))
-    links = edges.select("src", "dst", F.col("attr").alias("edge_attr"))
+    links = materialize(edges.select("src", "dst", F.col("attr").alias("edge_attr")))
     condition = {"out": F.col("src_active"), "in": F.col("dst_active"),
                  "either": F.col("src_active") | F.col("dst_active"),
                  "both": F.col("src_active") & F.col("dst_active")}[active_direction]
-    for _ in range(max_iterations):
+    for _ in itertools.count() if max_iterations is None else range(max_iterations):
         src = state.select(F.col("id").alias("src"), F.col("attr").alias("src_attr"),
                            F.col("active").alias("src_active"))
         dst = state.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr"),
@@ -377,23 +378,28 @@ def _unit_uniform(*cols: Column) -> Column:
 
 
 def lognormal_edges(vertex_ids_df: DataFrame, n: int, mu: float = 4.0, sigma: float = 1.3,
-                    seed: int = 0, max_tries: int = 8) -> DataFrame:
+                    seed: int = 0) -> DataFrame:
     """Edges with log-normal out-degrees and uniform targets over ids 0..n-1.
 
     ``vertex_ids_df`` has ``id`` in 0..n-1.  Each vertex draws
     ``round(exp(mu + sigma * z))`` (z standard normal, Box-Muller over hashed
-    uniforms), redrawing up to ``max_tries`` times while the degree is not
-    below ``n``; targets are uniform over 0..n-1 and every weight is 1.0.  Draws
+    uniforms), redrawing while the degree is not below ``n``; targets are uniform over 0..n-1 and every weight is 1.0.  Draws
     depend only on (seed, id), so any partitioning gives the same graph.
     """
     seed_col = F.lit(seed).cast("bigint")
-    tries = []
-    for t in range(max_tries):
-        u1 = _unit_uniform(seed_col, F.lit(2 * t), F.col("id"))
-        u2 = _unit_uniform(seed_col, F.lit(2 * t + 1), F.col("id"))
+
+    def draw(t: Column) -> Column:
+        u1, u2 = (_unit_uniform(seed_col, 2 * t + k, F.col("id")) for k in (0, 1))
         z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-        tries.append(F.round(F.exp(F.lit(mu) + F.lit(sigma) * z)).cast("bigint"))
-    degree = F.coalesce(*[F.when(d < F.lit(n), d) for d in tries], F.lit(n - 1))
+        return F.round(F.exp(F.lit(mu) + F.lit(sigma) * z)).cast("bigint")
+
+    # Enough draws that one in a billion vertices finds no degree below n (and gets none).
+    fits = 0.5 * math.erfc((mu - math.log(n - 0.5)) / sigma / math.sqrt(2)) if n > 0 else 1.0
+    tries = min(math.ceil(math.log(1e-9) / math.log1p(-min(fits, 1 - 1e-9))), 1_000_000) if fits else 1
+    later = F.aggregate(F.sequence(F.lit(1), F.lit(max(tries, 2))), F.lit(None).cast("bigint"),
+                        lambda found, t: F.coalesce(found, F.when(draw(t) < n, draw(t))))
+    first = draw(F.lit(0))
+    degree = F.when(first < n, first).otherwise(F.coalesce(later, F.lit(0)))
     with_degree = vertex_ids_df.select("id", degree.alias("degree")).filter(F.col("degree") > 0)
     return (with_degree
             .select(F.col("id").alias("src"),

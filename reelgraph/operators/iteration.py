@@ -16,7 +16,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def is_empty(df: DataFrame) -> bool:
-    return df.isEmpty()

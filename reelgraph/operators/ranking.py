@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgraph.operators.iteration import materialize
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], position: str = "position") -> DataFrame:
     """The first ``k`` rows by ``order`` (which must break all ties), numbered from 1."""
@@ -43,8 +45,8 @@ def global_positions(df: DataFrame, order: Sequence[Column], position: str = "po
     base = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     numbered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                   .withColumn(part, F.spark_partition_id())
-                  .withColumn(local, F.monotonically_increasing_id() - base + 1)
-                  .checkpoint())
+                  .withColumn(local, F.monotonically_increasing_id() - base + 1))
+    numbered = materialize(numbered)
     counts = numbered.groupBy(part).agg(F.max(local).alias("_n"))
     offsets = counts.select(part, F.coalesce(F.sum("_n").over(
         Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(offset))

@@ -77,7 +77,8 @@ FROM movie_titles GROUP BY 1, 2 HAVING count(DISTINCT movie_id) >= 2
 
 def unrated_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Title rows whose movie id has no rating row."""
-    rated = tables.ratings(spark, folder, "movie_id")
+    # One row per movie crosses the network, however many ratings a movie has.
+    rated = tables.ratings(spark, folder, "movie_id").distinct()
     return tables.titles(spark, folder).join(rated, "movie_id", "left_anti")
 
 

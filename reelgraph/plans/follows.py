@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
 from reelgraph.operators.iteration import materialize
+from reelgraph.operators.joins import broadcast_if_small
 from reelgraph.operators.ranking import top_k, top_k_per_group
 from reelgraph.operators.sets import union_tagged
 from reelgraph.session import workspace
 from reelgraph.sources import tables
-from reelgraph.sources.state import RoundStore
+from reelgraph.sources.state import RoundStore, is_committed
 
 SOURCES = (14701391, 1)
 MAX_HOPS = 5
@@ -159,16 +160,28 @@ SELECT CAST(d AS INTEGER) AS distance, count(*) AS n_vertices FROM m GROUP BY d
 """
 
 
+def _claim_state(e: DataFrame, path: str, sources: list[int]) -> None:
+    """Note at ``path`` what a run works on, or check that an earlier run's note says the same."""
+    run = e.agg(F.count("*").alias("edges"), F.sum(F.xxhash64("src", "dst") % (1 << 31)).alias("digest")).select(
+        "edges", "digest", F.lit(",".join(map(str, sources))).alias("sources"))
+    if not is_committed(e.sparkSession, path):
+        run.write.mode("overwrite").parquet(path)
+    elif e.sparkSession.read.parquet(path).first() != run.first():
+        raise ValueError(f"the state beside {path} is of other sources or edges")
+
+
 def restartable_distances(e: DataFrame, state_dir: str, sources: Sequence[int] = SOURCES,
                           max_hops: int = MAX_HOPS) -> DataFrame:
     """Hop distances whose every finished round is stored in ``state_dir``.
 
     Round r's folder holds the vertices first reached at distance r.  On start
     the job resumes after the last round whose folder was committed; a round
-    cut short has no commit marker and is simply written again.
+    cut short has no commit marker and is simply written again.  State of other
+    sources or other edges is refused; fewer hops than stored give fewer rows.
     """
     spark = e.sparkSession
     store = RoundStore(spark, state_dir)
+    _claim_state(e, f"{store.root}/run", sorted(set(sources)))
     done = store.completed()
     # Rounds must be consecutive from 0; anything after a gap is redone.
     last = -1
@@ -187,7 +200,7 @@ def restartable_distances(e: DataFrame, state_dir: str, sources: Sequence[int] =
         else:
             reached = G.hop_distances(e, sources, max_hops, seeds=frontier, start_round=last,
                                       visited=visited, on_round=store.write)
-    return reached.select("id", F.col("distance").cast("int"))
+    return reached.filter(F.col("distance") <= max_hops).select("id", F.col("distance").cast("int"))
 
 
 def restartable_hop_distances(spark: SparkSession, folder: str, sources: Sequence[int] = SOURCES,
@@ -373,19 +386,28 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return G.connected_components(edges(spark, folder))
 
 
-def suggestions(e: DataFrame, k: int = 10) -> DataFrame:
+def suggestions(e: DataFrame, k: int = 10, max_paths: int = 2_000_000) -> DataFrame:
     """Friends-of-friends suggestions: per account a, candidates c reached by
     a -> b -> c (c not a, not already followed by a), scored by the number of
     distinct middle accounts b; the k best per account.
 
     Two-step paths are counted with map-side partial aggregation per (a, c)
     before the shuffle; the per-account cut to k also runs before the final
-    exchange.
+    exchange.  The followers of an account with more than ``max_paths`` paths
+    through it are dealt into parts, so no task forms them all.
     """
     links = materialize(distinct_links(e))
-    first = links.select(F.col("src").alias("account_id"), F.col("dst").alias("mid"))
-    second = links.select(F.col("src").alias("mid"), F.col("dst").alias("suggested_id"))
-    paths = (first.join(second, "mid")
+    through = (links.groupBy(F.col("dst").alias("mid")).agg(F.count("*").alias("n_in"))
+                    .join(links.groupBy(F.col("src").alias("mid")).agg(F.count("*").alias("n_out")), "mid")
+                    .filter(F.col("n_in") * F.col("n_out") > max_paths)
+                    .select("mid", F.ceil(F.col("n_in") * F.col("n_out") / max_paths).alias("parts")))
+    busy = broadcast_if_small(materialize(through))
+    parts = F.coalesce("parts", F.lit(1))
+    first = (links.select(F.col("src").alias("account_id"), F.col("dst").alias("mid")).join(busy, "mid", "left")
+                  .select("account_id", "mid", F.pmod(F.xxhash64("account_id"), parts).alias("part")))
+    second = (links.select(F.col("src").alias("mid"), F.col("dst").alias("suggested_id")).join(busy, "mid", "left")
+                   .select("mid", "suggested_id", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part")))
+    paths = (first.join(second, ["mid", "part"])
                   .filter(F.col("suggested_id") != F.col("account_id"))
                   .select("account_id", "suggested_id", F.lit(1).alias("path"), F.lit(0).alias("known")))
     # Existing follows ride in the same aggregation as tagged rows, so ruling

@@ -65,8 +65,8 @@ def scan_delimited(spark: SparkSession, path: str, fields: Sequence[Field], sep:
     if on_error == "drop":
         return rows_where(rows, ~F.col(_BAD)).select(*names)
     if on_error == "fail":
-        guard = F.when(F.col(_BAD), F.raise_error(F.concat(F.lit("malformed line: "), F.col("_line"))))
-        return rows_where(rows, guard.isNull()).select(*names)
+        for first in rows_where(rows, F.col(_BAD)).take(1):  # before any row is returned
+            raise ValueError(f"malformed line: {first['_line']}")
     return rows.select(*names)
 
 
@@ -92,10 +92,10 @@ def scan_ratings(spark: SparkSession, path: str, on_error: str = "fail") -> Data
     return scan_delimited(spark, path, RATING_FIELDS, on_error=on_error)
 
 
-def scan_titles(spark: SparkSession, path: str, whole_title: bool = True) -> DataFrame:
+def scan_titles(spark: SparkSession, path: str, whole_title: bool = True, on_error: str = "drop") -> DataFrame:
     """``movie_id,year,title`` lines; the title is the rest of the line, or only
     its part before the first comma when ``whole_title`` is false."""
-    t = scan_delimited(spark, path, TITLE_FIELDS, rest_in_last=True, on_error="drop")
+    t = scan_delimited(spark, path, TITLE_FIELDS, rest_in_last=True, on_error=on_error)
     return t if whole_title else t.withColumn("title", F.substring_index("title", ",", 1))
 
 

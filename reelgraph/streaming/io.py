@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelgraph.sources.state import child_names
+from reelgraph.sources.state import child_names, fs_path
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, file_glob: str | None = None,
@@ -33,9 +33,14 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, file_glob
 
 def table_stream(spark: SparkSession, folder: str, name: str, *columns: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of ``folder`` read as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    df = parquet_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
+    """The table ``name`` of ``folder`` read as a stream, be it a folder of part files or one file."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    fs, hpath = fs_path(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
+        df = parquet_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    else:  # a file stream reads folders, so a single file is picked by its name
+        df = parquet_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
     return df.select(*columns) if columns else df
 
 

@@ -7,10 +7,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-RATING_SCHEMA = "movie_id bigint, user_id bigint, rating int, rated_on date, loaded_at timestamp_ntz"
-TITLE_SCHEMA = "movie_id bigint, year_raw string, title string"
-FOLLOW_SCHEMA = "user_id bigint, follower_id bigint"
-
 
 @pytest.fixture(scope="session")
 def spark():

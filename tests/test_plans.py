@@ -68,7 +68,7 @@ def test_rank_plans_stay_flat(spark, folder):
 def test_hot_movie_is_combined_before_the_shuffle(spark, tables):
     import datetime as dt
 
-    from conftest import RATING_SCHEMA, TITLE_SCHEMA
+    from table_schemas import RATING_SCHEMA, TITLE_SCHEMA
 
     day, load = dt.date(2005, 1, 1), dt.datetime(2005, 1, 2)
     # Made-up skewed ratings: movie 217 holds a third of all rows.

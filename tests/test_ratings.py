@@ -6,7 +6,7 @@ import pytest
 
 from reelgraph.plans import catalog, ratings
 
-from conftest import RATING_SCHEMA, TITLE_SCHEMA
+from table_schemas import RATING_SCHEMA, TITLE_SCHEMA
 
 DAY = dt.date(2022, 8, 5)
 LOAD = dt.datetime(2022, 8, 6, 1, 2, 3)

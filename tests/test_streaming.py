@@ -9,7 +9,7 @@ from reelgraph.plans.feed import good_lines
 from reelgraph.streaming import jobs
 from reelgraph.streaming.io import ChangelogTable, parquet_stream, run_to_end
 
-from conftest import RATING_SCHEMA
+from table_schemas import RATING_SCHEMA
 
 
 def land_frame(df, folder, name):

@@ -26,8 +26,8 @@ from reelgraph.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Different words that one task remembers, about 100 MB.
-REMEMBERED = 400_000
+#: Different words that one task remembers, about 50 MB.
+REMEMBERED = 200_000
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:

@@ -215,7 +215,7 @@ class ToxicityScorer:
         text, known = text.lower(), self.known
         words = set(WORD.findall(text))
         new = [w for w in words if w not in known]
-        if len(known) + len(new) > 500_000:
+        if len(known) + len(new) > 200_000:
             known.clear()
             new = list(words)
         for word in new:

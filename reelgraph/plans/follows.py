@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
@@ -435,3 +435,23 @@ r AS (SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER B
              suggested_id, score FROM f)
 SELECT * FROM r WHERE position <= 10
 """
+
+
+def follower_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """New distinct followers of each account per load batch, with the running total.
+
+    A follow counts in the first batch that delivers it; sending it again adds nothing.
+    """
+    first = (tables.read_table(spark, folder, "follow_loads", "user_id", "follower_id", "loaded_at")
+             .groupBy("user_id", "follower_id").agg(F.min("loaded_at").alias("loaded_at")))
+    new = first.groupBy("user_id", "loaded_at").agg(F.count("*").alias("n_new"))
+    so_far = Window.partitionBy("user_id").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0)
+    return new.withColumn("n_followers", F.sum("n_new").over(so_far))
+
+
+FOLLOWER_GROWTH_SQL = """
+WITH f AS (SELECT user_id, follower_id, min(loaded_at) AS loaded_at FROM follow_loads GROUP BY 1, 2)
+SELECT user_id, loaded_at, count(*) AS n_new,
+       CAST(sum(count(*)) OVER (PARTITION BY user_id ORDER BY loaded_at) AS BIGINT) AS n_followers
+FROM f GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ inputs, and adaptive execution broadcasts whichever side is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgraph.functions.numeric import mean_of, round_half_up
@@ -443,3 +443,29 @@ WITH s AS (SELECT movie_id, count(*) AS n, avg(rating) AS a FROM movie_ratings G
 SELECT t.movie_id, t.year_raw, t.title, COALESCE(s.n, 0) AS n_ratings, s.a AS avg_rating
 FROM movie_titles t LEFT JOIN s USING (movie_id)
 """
+
+
+def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the accounts that began rating in a month, how many rate in each later month.
+
+    Rows without a known day (null or 1900-01-01) don't count; any rating value does.
+    """
+    months = (tables.ratings(spark, folder, "user_id", "rated_on").filter("rated_on != date'1900-01-01'")
+              .select("user_id", F.trunc("rated_on", "month").alias("month")).distinct())
+    began = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int")
+    active = (began.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("n_active")))
+    # Every account of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("n_active") / F.col("cohort_size"))
+
+
+RATER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', rated_on) AS DATE) AS month FROM movie_ratings
+           WHERE rated_on <> DATE '1900-01-01'),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS n_active,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM m JOIN c USING (user_id) JOIN s USING (cohort_month) GROUP BY 1, 2
+"""

@@ -61,3 +61,18 @@ def test_small_generated_graphs_keep_the_degree_distribution(spark):
     edges = G.lognormal_edges(spark.range(n), n, seed=5)
     degrees = [r["count"] for r in edges.groupBy("src").count().collect()]
     assert max(degrees) < n and degrees.count(n - 1) <= 4
+
+
+def test_growth_and_retention_of_small_tables(spark, tables):
+    folder = tables(
+        follow_loads=([(1, 2, "2001-01-01"), (1, 2, "2001-01-01"), (1, 3, "2001-02-01"), (1, 2, "2001-02-01"),
+                       (1, 1, "2001-02-01")], "user_id bigint, follower_id bigint, loaded_at string"),
+        days=([(1, "2001-01-30"), (1, "2001-03-01"), (2, "2001-01-02"), (3, "2001-03-05"), (4, "1900-01-01"), (5, None)],
+              "user_id bigint, day string"))
+    assert sorted(tuple(r) for r in follows.follower_growth(spark, folder).collect()) == [
+        (1, "2001-01-01", 1, 1), (1, "2001-02-01", 2, 3)]
+    (spark.read.parquet(f"{folder}/days.parquet").selectExpr("user_id", "CAST(day AS date) AS rated_on")
+          .write.parquet(f"{folder}/movie_ratings.parquet"))
+    rows = {(str(r.cohort_month), r.months_since): (r.n_active, r.cohort_size, r.retention)
+            for r in ratings.rater_retention(spark, folder).collect()}
+    assert rows == {("2001-01-01", 0): (2, 2, 1.0), ("2001-01-01", 2): (1, 2, 0.5), ("2001-03-01", 0): (1, 1, 1.0)}

@@ -11,7 +11,7 @@ from reelgraph.plans import catalog, feed, follows, points, quality, ratings, re
 from reelgraph.streaming import jobs
 
 MODULES = [ratings, catalog, quality, feed, follows, staff, points, recommend, jobs]
-TABLES = ["movie_ratings", "rating_lines", "movie_titles", "follows", "weighted_edges",
+TABLES = ["movie_ratings", "rating_lines", "movie_titles", "follows", "follow_loads", "weighted_edges",
           "employees", "departments", "points", "centroids"]
 
 PAIRS = [(module, name[:-4].lower(), name) for module in MODULES for name in dir(module)

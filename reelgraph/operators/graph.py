@@ -378,11 +378,11 @@ def _unit_uniform(*cols: Column) -> Column:
 
 
 def lognormal_edges(vertex_ids_df: DataFrame, n: int, mu: float = 4.0, sigma: float = 1.3,
-                    seed: int = 0) -> DataFrame:
+                    seed: int = 0, whole: Callable[[Column], Column] = F.round) -> DataFrame:
     """Edges with log-normal out-degrees and uniform targets over ids 0..n-1.
 
     ``vertex_ids_df`` has ``id`` in 0..n-1.  Each vertex draws
-    ``round(exp(mu + sigma * z))`` (z standard normal, Box-Muller over hashed
+    ``whole(exp(mu + sigma * z))`` (z standard normal, Box-Muller over hashed
     uniforms), redrawing while the degree is not below ``n``; targets are uniform over 0..n-1 and every weight is 1.0.  Draws
     depend only on (seed, id), so any partitioning gives the same graph.
     """
@@ -391,7 +391,7 @@ def lognormal_edges(vertex_ids_df: DataFrame, n: int, mu: float = 4.0, sigma: fl
     def draw(t: Column) -> Column:
         u1, u2 = (_unit_uniform(seed_col, 2 * t + k, F.col("id")) for k in (0, 1))
         z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-        return F.round(F.exp(F.lit(mu) + F.lit(sigma) * z)).cast("bigint")
+        return whole(F.exp(F.lit(mu) + F.lit(sigma) * z)).cast("bigint")
 
     # Enough draws that one in a billion vertices finds no degree below n (and gets none).
     fits = 0.5 * math.erfc((mu - math.log(n - 0.5)) / sigma / math.sqrt(2)) if n > 0 else 1.0

@@ -455,3 +455,89 @@ SELECT user_id, loaded_at, count(*) AS n_new,
        CAST(sum(count(*)) OVER (PARTITION BY user_id ORDER BY loaded_at) AS BIGINT) AS n_followers
 FROM f GROUP BY 1, 2
 """
+
+
+def triangles(e: DataFrame) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every account.
+
+    Each pair of neighbours points to the end that has more of them, so no account
+    points at more than about sqrt(2 * pairs) others, however many follow it, and
+    each triangle is found once, from its least connected account.
+    """
+    pairs = materialize(e.filter(F.col("src") != F.col("dst"))
+                         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degrees = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id"))
+                               .groupBy("id").agg(F.count("*").alias("n_neighbours")))
+    rank = lambda end: degrees.select(F.col("id").alias(end), F.struct("n_neighbours", "id").alias(f"rank_{end}"))
+    arcs = materialize(pairs.join(rank("a"), "a").join(rank("b"), "b")
+                            .select(F.least("rank_a", "rank_b").alias("low"), F.greatest("rank_a", "rank_b").alias("high"))
+                            .select(F.col("low.id").alias("low"), "high"))
+    wedges = (arcs.select("low", F.col("high").alias("mid")).join(arcs, "low")
+                  .filter(F.col("mid") < F.col("high"))
+                  .select("low", F.col("mid.id").alias("mid"), F.col("high.id").alias("high")))
+    closing = arcs.select(F.col("low").alias("mid"), F.col("high.id").alias("high"))
+    found = (wedges.join(closing, ["mid", "high"]).select(F.explode(F.array("low", "mid", "high")).alias("id"))
+                   .groupBy("id").agg(F.count("*").alias("n_triangles")))
+    n = F.col("n_neighbours")
+    return (G.vertex_ids(e).join(degrees, "id", "left").join(found, "id", "left")
+             .select("id", F.coalesce(n, F.lit(0)).alias("n_neighbours"),
+                     F.coalesce("n_triangles", F.lit(0)).alias("n_triangles"))
+             .withColumn("clustering", F.when(n > 1, F.col("n_triangles") / (n * (n - 1) / 2))))
+
+
+def account_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly knit each account's surroundings are."""
+    return triangles(edges(spark, folder))
+
+
+ACCOUNT_TRIANGLES_SQL = """
+WITH p AS (SELECT DISTINCT least(user_id, follower_id) AS a, greatest(user_id, follower_id) AS b
+           FROM follows WHERE user_id <> follower_id),
+t AS (SELECT x.a AS i, x.b AS j, y.b AS k FROM p x JOIN p y ON x.b = y.a JOIN p z ON z.a = x.a AND z.b = y.b),
+c AS (SELECT id, count(*) AS n FROM (SELECT i AS id FROM t UNION ALL SELECT j FROM t UNION ALL SELECT k FROM t) GROUP BY id),
+d AS (SELECT id, count(*) AS n FROM (SELECT a AS id FROM p UNION ALL SELECT b FROM p) GROUP BY id),
+v AS (SELECT user_id AS id FROM follows UNION SELECT follower_id FROM follows)
+SELECT v.id, coalesce(d.n, 0) AS n_neighbours, coalesce(c.n, 0) AS n_triangles,
+       CASE WHEN d.n > 1 THEN coalesce(c.n, 0) / (d.n * (d.n - 1) / 2) END AS clustering
+FROM v LEFT JOIN d USING (id) LEFT JOIN c USING (id)
+"""
+
+
+def greedy_audience(e: DataFrame, k: int = 30, candidates: int = 1000) -> DataFrame:
+    """Up to ``k`` accounts, each chosen for the most followers that the earlier ones miss.
+
+    Ties go to the smaller id.  Only the ``candidates`` accounts with most followers
+    are compared, as sets of them that followers share.  An account adds no more than
+    all its followers, so a choice that beats the largest account left out beats them
+    all; otherwise the search widens.  The driver sees one row per choice.
+    """
+    spark = e.sparkSession
+    links = materialize(distinct_links(e))
+    sizes = materialize(links.groupBy(F.col("dst").alias("user_id")).agg(F.count("*").alias("n")))
+    chosen: list[tuple[int, int, int, int]] = []
+    shared = None
+    while len(chosen) < k:
+        if shared is None:
+            largest = materialize(sizes.orderBy(F.desc("n"), "user_id").limit(candidates + 1))
+            outside = (largest.orderBy("n", F.desc("user_id")).first() if largest.count() > candidates else None)
+            compared = largest if outside is None else largest.filter(F.col("user_id") != outside["user_id"])
+            shared = materialize(links.join(broadcast_if_small(compared.select(F.col("user_id").alias("dst"))), "dst")
+                                      .groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("accounts"))
+                                      .groupBy("accounts").agg(F.count("*").alias("n")))
+        reached = F.array(*[F.lit(c[1]).cast("bigint") for c in chosen]).cast("array<bigint>")
+        best = (shared.filter(~F.arrays_overlap("accounts", reached))
+                      .select(F.explode("accounts").alias("user_id"), "n")
+                      .groupBy("user_id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "user_id").first())
+        if outside is not None and (best is None or (-best["n"], best["user_id"]) > (-outside["n"], outside["user_id"])):
+            candidates, shared = candidates * 8, None
+            continue
+        if best is None:
+            break
+        before = chosen[-1][3] if chosen else 0
+        chosen.append((len(chosen) + 1, best["user_id"], best["n"], before + best["n"]))
+    return spark.createDataFrame(chosen, "position int, user_id bigint, n_new bigint, n_reached bigint")
+
+
+def widest_audience(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
+    """The ``k`` accounts that together reach the most followers, chosen one after another."""
+    return greedy_audience(edges(spark, folder), k)

@@ -122,6 +122,39 @@ GROUP BY movie_id, date_trunc('month', rated_on)
 """
 
 
+def restated_means(ratings: DataFrame, days: int = 7) -> DataFrame:
+    """Monthly movie means that rows loaded after publication changed, as published and as now.
+
+    A month is published ``days`` days after its end, from the rows loaded before
+    that midnight.  Repeated rows count each time.
+    """
+    published = F.date_add(F.add_months(F.trunc("rated_on", "month"), 1), days).cast("timestamp_ntz")
+    known = F.col("loaded_at") < published
+    grouped = (ratings.filter(F.col("rating").isNotNull() & F.col("rated_on").isNotNull())
+                      .groupBy("movie_id", F.trunc("rated_on", "month").alias("month"))
+                      .agg(F.count_if(known).alias("n_published"),
+                           F.sum(F.when(known, F.col("rating"))).alias("total_published"),
+                           F.count("rating").alias("n_now"), F.sum("rating").alias("total_now")))
+    return grouped.filter(F.col("n_now") > F.col("n_published")).select(
+        "movie_id", "month", "n_published", mean_of(F.col("total_published"), F.col("n_published")).alias("avg_published"),
+        "n_now", mean_of(F.col("total_now"), F.col("n_now")).alias("avg_now"))
+
+
+def restated_monthly_means(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Monthly movie means that late ratings changed after publication."""
+    return restated_means(tables.ratings(spark, folder, "movie_id", "rating", "rated_on", "loaded_at"), days)
+
+
+RESTATED_MONTHLY_MEANS_SQL = """
+WITH r AS (SELECT movie_id, rating, CAST(date_trunc('month', rated_on) AS DATE) AS month,
+                  loaded_at < date_trunc('month', rated_on) + INTERVAL 1 MONTH + INTERVAL 7 DAY AS known
+           FROM movie_ratings WHERE rating IS NOT NULL AND rated_on IS NOT NULL)
+SELECT movie_id, month, count(*) FILTER (WHERE known) AS n_published, avg(rating) FILTER (WHERE known) AS avg_published,
+       count(*) AS n_now, avg(rating) AS avg_now
+FROM r GROUP BY movie_id, month HAVING NOT bool_and(known)
+"""
+
+
 def movie_rating_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample standard deviation and extremes per movie."""
     r = tables.ratings(spark, folder, "movie_id", "rating").filter(F.col("rating").isNotNull())

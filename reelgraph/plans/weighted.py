@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
+from reelgraph.operators.iteration import materialize
+from reelgraph.operators.ranking import global_positions
 from reelgraph.sources import tables
 
 SOURCE = 42
@@ -75,3 +77,29 @@ def synthetic_lognormal_graph(spark: SparkSession, folder: str, mu: float = 4.0,
     ids = spark.range(n).select(F.col("id"))
     g = G.lognormal_edges(ids, n, mu, sigma, seed)
     return g.select(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"), "weight")
+
+
+def distances_in_generated_graph(ids: DataFrame, source: int = SOURCE, mu: float = 4.0, sigma: float = 1.3,
+                                 seed: int = 0) -> DataFrame:
+    """A log-normal graph over the distinct ``id`` of ``ids``, and each vertex's distance from ``source``.
+
+    Vertices are numbered in the order of their ids and the edges drawn from the
+    numbers, so the same ids and seed always give the same graph.
+    """
+    numbered = materialize(global_positions(ids, [F.asc("id")])
+                           .select("id", (F.col("position") - 1).alias("number")))
+    start = numbered.filter(F.col("id") == source).first()
+    links = materialize(G.lognormal_edges(numbered.select(F.col("number").alias("id")), numbered.count(),
+                                          mu, sigma, seed, whole=F.floor))
+    following = (links.join(numbered.select(F.col("number").alias("dst"), F.col("id").alias("target")), "dst")
+                      .groupBy(F.col("src").alias("number")).agg(F.collect_list("target").alias("following")))
+    distances = G.shortest_paths(links, start["number"] if start else -1).withColumnRenamed("id", "number")
+    at_source = F.when(F.col("id") == source, F.lit(0.0))
+    return (numbered.join(following, "number", "left").join(distances, "number", "left")
+                    .select("id", F.coalesce("following", F.array().cast("array<bigint>")).alias("following"),
+                            F.coalesce(at_source, "distance", F.lit(math.inf)).alias("distance")))
+
+
+def generated_graph_distances(spark: SparkSession, folder: str, source: int = SOURCE, seed: int = 0) -> DataFrame:
+    """A random graph over the vertices of the weighted graph, with the distance of each from ``source``."""
+    return distances_in_generated_graph(G.vertex_ids(weighted(spark, folder)), source, seed=seed)

@@ -212,49 +212,34 @@ def shortest_paths(edges: DataFrame, source: int, max_rounds: int | None = None,
     Bellman-Ford over the frontier of improved vertices: only vertices whose
     distance dropped in the last round send offers.  Rows with a null weight
     are not edges (their ends are still vertices); of parallel edges only the
-    lightest matters.  The improved set is counted each round (which also
-    ends the loop) and broadcast while it has at most ``max_broadcast_rows``
-    rows.  Without negative cycles no path needs more rounds than there are
+    lightest matters.  One vertex table, with a mark on improved vertices, is
+    written per round.  The improved vertices are counted each round (which also
+    ends the loop) and broadcast while they are at most ``max_broadcast_rows``.
+    Without negative cycles no path needs more rounds than there are
     vertices, so reaching that many rounds (or ``max_rounds``) raises instead
     of looping forever.
     """
-    spark = edges.sparkSession
-    vertices = materialize(vertex_ids(edges))
-    n_vertices = vertices.count()
-    cap = max_rounds if max_rounds is not None else max(n_vertices, 1)
+    start = F.col("id") == F.lit(source)
+    state = materialize(vertex_ids(edges).select(
+        "id", F.when(start, F.lit(0.0)).otherwise(F.lit(INFINITY)).alias("distance"), start.alias("improved")))
+    cap = max_rounds if max_rounds is not None else max(state.count(), 1)
     links = materialize(edges.filter(F.col("weight").isNotNull())
                              .groupBy("src", "dst").agg(F.min("weight").alias("weight")))
-    reached = materialize(spark.createDataFrame([(source, 0.0)], "id bigint, distance double"))
-    frontier, n_frontier = reached, 1
-    rounds = 0
-
-    def small(df: DataFrame, rows: int) -> DataFrame:
-        return F.broadcast(df) if rows <= max_broadcast_rows else df
-
-    while True:
-        sending = small(frontier.select(F.col("id").alias("src"), F.col("distance").alias("base")),
-                        n_frontier)
-        offers = (links.join(sending, "src")
-                       .groupBy(F.col("dst").alias("id"))
-                       .agg(F.min(F.col("base") + F.col("weight")).alias("offer")))
-        improved = materialize(
-            offers.join(reached, "id", "left")
-                  .filter(F.col("distance").isNull() | (F.col("offer") < F.col("distance")))
-                  .select("id", F.col("offer").alias("distance")))
-        n_frontier = improved.count()
-        if n_frontier == 0:
-            break
-        rounds += 1
+    for rounds in itertools.count():
+        sending = state.filter("improved").select(F.col("id").alias("src"), F.col("distance").alias("base"))
+        n_sending = sending.count()
+        if n_sending == 0:
+            return state.select("id", "distance")
         if rounds >= cap:
             raise RuntimeError(
                 f"shortest paths still improving after {rounds} rounds: "
                 "a negative cycle is reachable from the source")
-        reached = materialize(
-            reached.join(small(improved.select("id"), n_frontier), "id", "left_anti")
-                   .unionByName(improved))
-        frontier = improved
-    return (vertices.join(reached, "id", "left")
-                    .select("id", F.coalesce("distance", F.lit(INFINITY)).alias("distance")))
+        offers = (links.join(F.broadcast(sending) if n_sending <= max_broadcast_rows else sending, "src")
+                       .groupBy(F.col("dst").alias("id"))
+                       .agg(F.min(F.col("base") + F.col("weight")).alias("offer")))
+        state = materialize(state.join(offers, "id", "left").select(
+            "id", F.least("distance", "offer").alias("distance"),
+            F.coalesce(F.col("offer") < F.col("distance"), F.lit(False)).alias("improved")))
 
 
 # --------------------------------------------------------------------------

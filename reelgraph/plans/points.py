@@ -1,8 +1,8 @@
 """Points and centroids: distances to every centroid, nearest-centroid
 assignment, and k-means (Lloyd's algorithm) from given starting centres.
 
-The centroid list is small by nature (k rows).  After a size check it is
-turned into a literal array column, so every point meets every centre through
+The centroid list is small by nature (k rows).  It becomes literal arrays of at
+most ``CENTRES_PER_ARRAY`` centres, so every point meets every centre through
 array functions inside one projection: no join and no shuffle of the points.
 Each k-means round is one aggregation of the points by assigned centre; only
 the k new centres travel back to the driver.
@@ -10,28 +10,28 @@ the k new centres travel back to the driver.
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators.joins import has_at_most
 from reelgraph.sources import tables
 
-MAX_CENTROIDS = 10_000
+CENTRES_PER_ARRAY = 10_000
 
 
 def centre_list(centroids: DataFrame) -> list[tuple[int, float, float]]:
-    """The centroids as (id, x, y), sorted by id, after checking their number."""
-    if not has_at_most(centroids, MAX_CENTROIDS):
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids; they must fit in every task")
+    """The centroids as (id, x, y), sorted by id."""
     rows = centroids.select("centroid_id", "x", "y").orderBy("centroid_id").collect()
     return [(int(r[0]), float(r[1]), float(r[2])) for r in rows]
 
 
-def centre_array(centres: list[tuple[int, float, float]]) -> Column:
-    return F.array(*[F.struct(F.lit(cid).cast("bigint").alias("centroid_id"),
-                              F.lit(x).cast("double").alias("x"),
-                              F.lit(y).cast("double").alias("y")) for cid, x, y in centres])
+def centre_arrays(centres: list[tuple[int, float, float]], size: int = CENTRES_PER_ARRAY) -> list[Column]:
+    """The centres as literal arrays of structs; Spark parses each text once, while planning."""
+    texts = [json.dumps([{"centroid_id": cid, "x": x, "y": y} for cid, x, y in centres[at:at + size]])
+             for at in range(0, max(len(centres), 1), size)]
+    return [F.from_json(F.lit(t), "array<struct<centroid_id: bigint, x: double, y: double>>") for t in texts]
 
 
 def _distance(px: Column, py: Column, c: Column) -> Column:
@@ -40,19 +40,22 @@ def _distance(px: Column, py: Column, c: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
-def candidates(px: Column, py: Column, centres: list[tuple[int, float, float]]) -> Column:
+def candidates(px: Column, py: Column, centres: list[tuple[int, float, float]],
+               size: int = CENTRES_PER_ARRAY) -> Column:
     """One struct (centroid_id, distance, x, y) per centre, in centroid_id order."""
-    return F.transform(centre_array(centres), lambda c: F.struct(
+    return F.concat(*[F.transform(some, lambda c: F.struct(
         c["centroid_id"].alias("centroid_id"), _distance(px, py, c).alias("distance"),
-        c["x"].alias("x"), c["y"].alias("y")))
+        c["x"].alias("x"), c["y"].alias("y"))) for some in centre_arrays(centres, size)])
 
 
-def nearest(px: Column, py: Column, centres: list[tuple[int, float, float]]) -> Column:
+def nearest(px: Column, py: Column, centres: list[tuple[int, float, float]],
+            size: int = CENTRES_PER_ARRAY) -> Column:
     """The (distance, centroid_id) struct of the nearest centre; ties go to the
     smaller id.  Null when a coordinate is null."""
-    keyed = F.transform(centre_array(centres), lambda c: F.struct(
-        _distance(px, py, c).alias("distance"), c["centroid_id"].alias("centroid_id")))
-    return F.when(px.isNotNull() & py.isNotNull() & F.lit(len(centres) > 0), F.array_min(keyed))
+    best = [F.array_min(F.transform(some, lambda c: F.struct(
+        _distance(px, py, c).alias("distance"), c["centroid_id"].alias("centroid_id"))))
+        for some in centre_arrays(centres, size)]
+    return F.when(px.isNotNull() & py.isNotNull() & F.lit(len(centres) > 0), F.array_min(F.array(*best)))
 
 
 def point_centroid_pairs(spark: SparkSession, folder: str) -> DataFrame:

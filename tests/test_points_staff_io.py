@@ -2,9 +2,11 @@
 
 import math
 import os
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelgraph import cli
 from reelgraph.plans import points, recommend, staff
@@ -198,3 +200,16 @@ def test_command_line_rank_and_staff_lines(spark, tmp_path):
             argparse.Namespace(employees=str(emp), departments=str(dep), out=out2, print=False))
     assert sorted(r.value for r in spark.read.text(out2).collect()) == [
         "Jones,EE,100 Main St", "Mary,CSE,35 S. Center Str, Apt 4", "Smith,CSE,23 Park Ave"]
+
+
+def test_centres_in_several_arrays_give_the_same_distances(spark):
+    rng = random.Random(8)
+    centres = [(i, rng.uniform(-5, 5), rng.uniform(-5, 5)) for i in range(10)]
+    rows = [(rng.uniform(-9, 9), rng.uniform(-9, 9)) for _ in range(60)] + [(None, 1.0)]
+    x, y = F.col("x"), F.col("y")
+    got = spark.createDataFrame(rows, "x double, y double").select(
+        "x", "y", points.nearest(x, y, centres, 3).alias("best"), points.candidates(x, y, centres, 3).alias("all")).collect()
+    for r in got:
+        assert [(c.centroid_id, c.x, c.y) for c in r["all"]] == centres
+        want = None if r.x is None else min((math.hypot(r.x - cx, r.y - cy), i) for i, cx, cy in centres)
+        assert r.best is None if want is None else (r.best.centroid_id, r.best.distance) == (want[1], pytest.approx(want[0]))

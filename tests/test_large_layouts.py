@@ -76,3 +76,11 @@ def test_growth_and_retention_of_small_tables(spark, tables):
     rows = {(str(r.cohort_month), r.months_since): (r.n_active, r.cohort_size, r.retention)
             for r in ratings.rater_retention(spark, folder).collect()}
     assert rows == {("2001-01-01", 0): (2, 2, 1.0), ("2001-01-01", 2): (1, 2, 0.5), ("2001-03-01", 0): (1, 1, 1.0)}
+
+
+def test_graph_loops_without_broadcasts_give_the_same_distances(spark):
+    edges = G.lognormal_edges(spark.range(60), 60, mu=0.7, sigma=0.5, seed=2)
+    for loop in (lambda n: G.shortest_paths(edges, 1, max_broadcast_rows=n),
+                 lambda n: G.hop_distances(edges, [1, 2], max_broadcast_rows=n)):
+        small, shuffled = (sorted(tuple(r) for r in loop(n).collect()) for n in (1_000_000, 0))
+        assert small == shuffled and len(small) > 10

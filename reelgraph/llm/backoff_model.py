@@ -1,58 +1,128 @@
 """Stupid-backoff language-model scores, computed relationally.
 
-The corpus gives two count tables, of words and of word pairs, each partitioned by
-hash.  Every word of every text is joined to the count of its pair; a pair that the
-corpus holds at least twice scores its share among the pairs with the same first
-word, and any other word backs off to ``BACKOFF`` times its own share of all words.
-The logarithms are summed per document.
-
-Counts are summed before they are shuffled, and the joins run on hashed keys whose
-large partitions adaptive execution splits, so a very common pair fills no task.
+The corpus gives one table of counts, of words and of word pairs, partitioned by
+hash.  A pair that the corpus holds at least twice scores its share among the pairs
+with the same first word, and any other word backs off to ``BACKOFF`` times its own
+share of all words.  So every word adds its back-off score to its document, and every
+pair that was seen adds what it scores beyond that.  The words and pairs of the texts
+are joined to these values by hash, and the values are summed per document.
+
+Counts are summed before they are shuffled.  Keys that make up more than one in
+``FREQUENT`` of all words, so at most twice ``FREQUENT`` of them, are looked up inside
+the tasks that read the texts; the others cross the network, and adaptive execution
+splits partitions that still are large.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgraph.llm.batches import slices
+from reelgraph.llm.word_hash import lower_bytes, mix, word_hashes
+from reelgraph.operators.iteration import materialize
+from reelgraph.operators.joins import broadcast_if_small
 from reelgraph.sources.tables import read_table
 
 BACKOFF = 0.4
-SEEN = 2        # a pair's own place in the corpus doesn't vouch for it
-START = "<s>"   # stands before the first word; no word holds its signs
+SEEN = 2             # a pair's own place in the corpus doesn't vouch for it
+FREQUENT = 200_000
+_U = np.uint64
+_START = _U(1)       # stands before the first word
+_LOW = (1 << 32) - 1
+
+
+def _word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text index, word, word before it) of each word, as 32-bit hashes that are over 1."""
+    raws = [lower_bytes(t or "") for t in texts.to_pylist()]
+    words, places = word_hashes(b"\n".join(raws))
+    words = np.maximum(words >> _U(32), _U(2))
+    ends = np.cumsum([len(r) + 1 for r in raws])
+    text = np.searchsorted(ends, places, "right")
+    before = np.concatenate([[_START], words[:-1]])[:len(words)]
+    before[np.flatnonzero(np.diff(text, prepend=-1))] = _START
+    return text, words, before
+
+
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """key and n: how often the corpus holds a word, any pair with a first word, and a pair.
+
+    The first word fills the upper half of a key and the last one the lower half; a half is 0
+    where it is left open.  Pairs that were not seen often enough are left out.
+    """
+    def run(batches):
+        for batch in slices(batches):
+            _, words, before = _word_places(batch.column(0))
+            first = before << _U(32)
+            keys, n = np.unique(np.concatenate([words, first, first | words]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    counted = docs.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    one_word = (F.shiftrightunsigned("key", 32) == 0) | (F.col("key").bitwiseAND(F.lit(_LOW)) == 0)
+    return counted.filter(one_word | (F.col("n") >= SEEN))
+
+
+def ngram_values(counts: DataFrame) -> DataFrame:
+    """key, n and what a word or a seen pair adds to the log probability of a text."""
+    first, last = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(F.lit(_LOW))
+    words = counts.filter(first == 0)
+    total = F.lit(words.agg(F.sum("n")).first()[0])
+    words = words.select("key", "n", F.log(BACKOFF * F.col("n") / total).alias("value"))
+    firsts = counts.filter(last == 0).select(first.alias("first"), F.col("n").alias("n_first"))
+    pairs = (counts.filter((first != 0) & (last != 0)).select("key", "n", first.alias("first"), last.alias("last"))
+                   .join(broadcast_if_small(firsts), "first")
+                   .join(broadcast_if_small(words.select(F.col("key").alias("last"), "value")), "last"))
+    return words.union(pairs.select("key", "n", F.log(F.col("n") / F.col("n_first")) - F.col("value")))
+
+
+def _frequent(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, in order, and values of the words and pairs that are frequent."""
+    total = values.filter(F.shiftrightunsigned("key", 32) == 0).agg(F.sum("n")).first()[0] or 0
+    table = values.filter(F.col("n") * FREQUENT > total).select("key", "value").toArrow()
+    keys, value = table["key"].to_numpy().view(np.uint64), table["value"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], value[order]
+
+
+def _sums_and_rest(docs: DataFrame, known: np.ndarray, value: np.ndarray) -> DataFrame:
+    """For each text a row with its number of words and the sum of its ``known`` keys, under a key
+    that stands for no word; and a row for each of its other keys."""
+    known, value = np.append(known, _U(2 ** 64 - 1)), np.append(value, 0.0)
 
+    def run(batches):
+        for batch in slices(batches):
+            text, words, before = _word_places(batch.column(1))
+            keys, text = np.concatenate([words, before << _U(32) | words]), np.concatenate([text, text])
+            at = np.searchsorted(known[:-1], keys)
+            found = known[at] == keys
+            n = batch.num_rows
+            sums = np.bincount(text[found], value[at[found]], n)
+            spread = mix(np.arange(n, dtype=np.uint64) + words.sum(dtype=np.uint64)) & _U(_LOW << 32)
+            rest = np.zeros(np.count_nonzero(~found))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(np.concatenate([np.arange(n), text[~found]]))),
+                pa.array(np.concatenate([spread, keys[~found]]).view(np.int64)),
+                pa.array(np.concatenate([np.bincount(text, minlength=n) // 2, rest]).astype(np.int64)),
+                pa.array(np.concatenate([sums, rest]))], ["doc_id", "key", "words", "sum"])
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """doc_id with the hashes of each word, of the word before it, and of the pair."""
-    words = docs.select("doc_id", F.concat(F.array(F.lit(START)), F.array_remove(
-        F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")).alias("w"))
-    pair = lambda a, b: F.struct(F.xxhash64(b).alias("word"), F.xxhash64(a).alias("before"),
-                                 F.xxhash64(a, b).alias("pair"))
-    each = F.when(F.size("w") > 1, F.transform(
-        F.sequence(F.lit(1), F.size("w") - 1), lambda i: pair(F.get("w", i - 1), F.get("w", i))))
-    return words.select("doc_id", F.inline(each))
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, key bigint, words bigint, sum double")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_words and the mean log probability of a word, for every doc_id.
 
     Documents without words, null texts too, have a null score; rows that share a doc_id
-    are scored together.
+    are scored together.  Words count as the same where their 32-bit hashes agree, which
+    rare words do by chance in a very large vocabulary.
     """
-    places = word_pairs(docs)
-    words = places.groupBy("word").agg(F.count("*").alias("n"))
-    total = F.lit(places.count())
-    before = places.groupBy(F.col("before").alias("first")).agg(F.count("*").alias("n_first"))
-    pairs = (places.groupBy("pair", "before").agg(F.count("*").alias("n_pair")).filter(F.col("n_pair") >= SEEN)
-                   .join(before, F.col("before") == F.col("first"))
-                   .select("pair", F.log(F.col("n_pair") / F.col("n_first")).alias("log_p")))
-    joined = places.select("doc_id", "word", "pair").join(pairs, "pair", "left")
-    seen = joined.filter(F.col("log_p").isNotNull()).select("doc_id", "log_p")
-    other = (joined.filter(F.col("log_p").isNull()).select("doc_id", "word").join(words, "word")
-                   .select("doc_id", F.log(BACKOFF * F.col("n") / total).alias("log_p")))
-    none = docs.select("doc_id", F.lit(None).cast("double").alias("log_p"))
-    return (seen.union(other).union(none).groupBy("doc_id")
-                .agg(F.count("log_p").alias("n_words"), F.avg("log_p").alias("mean_log_p")))
+    values = materialize(ngram_values(materialize(ngram_counts(docs))))
+    scored = _sums_and_rest(docs, *_frequent(values)).join(values.select("key", "value"), "key", "left")
+    n_words = F.sum("words")
+    return scored.groupBy("doc_id").agg(
+        n_words.alias("n_words"),
+        F.when(n_words > 0, F.sum(F.col("sum") + F.coalesce("value", F.lit(0.0))) / n_words).alias("mean_log_p"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

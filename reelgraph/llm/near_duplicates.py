@@ -105,6 +105,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     doc_id must be unique and not null.  Texts under five words are one shingle.  Null
     texts count as empty; texts without words are alike only if they are equal.
+
+    A text that is near to a few members of a large class only, and to none of the hubs
+    of the bands it shares with them, can stay outside that class.
     """
     docs = docs.select("doc_id", "text")
     signed = materialize(map_texts(docs, lambda: _signatures,

@@ -4,7 +4,8 @@ A text and every known licence are brought to one canonical form: lower case,
 copyright lines dropped, equivalent spellings unified, everything but letters
 and digits turned into single spaces.  The digests of the whole text and of each
 of its lines are then hash-joined to the digests of the known licences, so only
-entire texts or entire lines match.  The table of known digests holds a few
+entire texts or entire lines match.  Line breaks and the parties that a text names
+make no difference to the digest of a whole text.  The table of known digests holds a few
 hundred rows and is broadcast.
 """
 
@@ -16,7 +17,12 @@ from pyspark.sql import functions as F
 from reelgraph.llm.license_texts import known_licenses
 from reelgraph.sources.tables import read_table
 
-COPYRIGHT_LINE = r"^\s*(copyright\b|\(c\)|©).*"
+#: A notice such as "Copyright 2001 Somebody", but no sentence of a licence that goes on with "copyright" in a new line.
+COPYRIGHT_LINE = (r"^\s*(copyright(:|\s)(?!\s*(notices?|holders?|owners?|ownership|licen[sc]es?|disclaimer|laws?|interest|statement|"
+                  r"rights|permission|treaty|doctrines|resulting|including|and|or|on|if|are|in|the software|the library)\b)"
+                  r"|\(c\)(?=.*\b\d{4}\b)|©).*")
+#: Who made the software, in canonical form, between the words that licences put around it.
+PARTY = r"\b(neither the name of|software is provided by|in no event shall) .{1,150}? (nor the names?|as is|be liable)\b"
 #: Spellings that licence texts use for the same word.
 SPELLINGS = [("licence", "license"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"),
              ("acknowledgement", "acknowledgment"), ("per cent", "percent"), ("copyright holder", "copyright owner"),
@@ -30,12 +36,21 @@ def canonical_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 
+def canonical_text(lines: Column) -> Column:
+    """The whole text of canonical ``lines``, where a spelling or a party can go over a line's end."""
+    out = F.array_join(lines, " ")
+    for spelling, same in SPELLINGS:
+        if " " in spelling:
+            out = F.replace(out, F.lit(spelling), F.lit(same))
+    return F.regexp_replace(out, PARTY, "$1 $2")
+
+
 def digests(docs: DataFrame) -> DataFrame:
     """doc_id with one row for its whole text and one for each different line."""
     lines = docs.select("doc_id", F.filter(
         F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), canonical_line),
         lambda x: x != "").alias("lines"))
-    whole = F.struct(F.xxhash64(F.array_join("lines", " ")).alias("digest"), F.lit(True).alias("whole"))
+    whole = F.struct(F.xxhash64(canonical_text(F.col("lines"))).alias("digest"), F.lit(True).alias("whole"))
     each = F.transform(F.array_distinct("lines"),
                        lambda x: F.struct(F.xxhash64(x).alias("digest"), F.lit(False).alias("whole")))
     return lines.select("doc_id", F.explode(F.concat(F.array(whole), each)).alias("d")).select("doc_id", "d.*")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+#: Whole texts that are too long for this module, as <SPDX id>.txt.
+FILES = Path(__file__).with_name("license_files")
+
 #: SPDX id and the names that notices use for the licence.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
@@ -34,9 +39,46 @@ ISC = """Permission to use, copy, modify, and/or distribute this software for an
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+"""
+
+TITLES = {"MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"], "ISC": ["ISC License", "The ISC License"],
+          "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+          "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License"]}
+
+#: Marks after which, and before which, a text is often left out: instructions and remarks around the licence itself.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
+RULE = "=" * 71
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """(license_id, text) of the whole texts in the forms in which they are handed on."""
+    texts = []
+    bsd2, bsd3 = BSD.format(""), BSD.format(NO_ENDORSEMENT)
+    for license_id, text in (("MIT", MIT), ("ISC", ISC), ("BSD-2-Clause", bsd2), ("BSD-3-Clause", bsd3)):
+        bulleted = text.replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* ")
+        for body in {text, bulleted}:
+            for title in ["", *TITLES[license_id]]:
+                texts += [(license_id, f"{title}\n{reserved}\n{body}") for reserved in ("", "All rights reserved.")]
+    for file in sorted(FILES.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        texts.append((file.stem, text))
+        if LAST_LINE in text:
+            terms = text[:text.index(LAST_LINE)]
+            texts += [(file.stem, terms), (file.stem, terms + LAST_LINE)]
+        if text.count(RULE) == 3:
+            texts.append((file.stem, text.split(RULE)[2]))
+    return texts
+
+
 def known_licenses() -> list[tuple[str, str]]:
-    """(license_id, text) of the whole texts, with and without their title, and of the usual notices."""
-    texts = [("MIT", MIT), ("MIT", "MIT License\n" + MIT), ("ISC", ISC), ("ISC", "ISC License\n" + ISC)]
+    """(license_id, text) of the whole texts and of the usual notices."""
+    texts = whole_texts()
     for license_id, names in NAMES.items():
         texts.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         texts += [(license_id, f"{phrase} {article}{name}.")

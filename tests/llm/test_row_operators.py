@@ -113,6 +113,28 @@ def test_licences_match_whole_lines_and_texts(spark):
     assert rows[1].whole_text_license is None and [rows[i].license_ids for i in (2, 3, 4)] == [[], [], []]
 
 
+def test_whole_licence_texts_in_any_line_width(spark):
+    import textwrap
+
+    from reelgraph.llm.license_texts import BSD, FILES, NO_ENDORSEMENT
+
+    bsd = BSD.format(NO_ENDORSEMENT.replace("the copyright holder", "Example Works Ltd."))
+    texts = {"BSD-3-Clause": "Copyright (c) 2001, Example Works Ltd.\nAll rights reserved.\n\n" + bsd, "BSD-2-Clause": BSD.format("")}
+    texts |= {f.stem: f.read_text() for f in FILES.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "EPL-2.0", "CC0-1.0",
+            "CC-BY-4.0", "CC-BY-SA-4.0"} <= texts.keys()
+    rows, wanted = [], []
+    for name, text in texts.items():
+        for width in (None, 50, 64, 90):
+            parts = [p if width is None or "opyright (" in p or "opyright [" in p else textwrap.fill(p, width, break_on_hyphens=False, break_long_words=False)
+                     for p in text.split("\n\n")]
+            rows.append((len(rows), "\n\n".join(parts)))
+            wanted.append((name, width))
+    found = {r.doc_id: r.whole_text_license for r in license_scan.scan_licenses(
+        spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [(found[i], width) for i, (_, width) in enumerate(wanted)] == wanted
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=x>Menu</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Head  &amp;\n line</h1><p>One <b>bold</b>&nbsp;word<p>Two<br>lines
 <ul><li>a<li>b</ul><aside>See also</aside><div id="comments"><p>First!</p></div></article><footer>Foot</footer>"""

@@ -1,12 +1,10 @@
-"""Benchmark decontamination by embedded windows.
+"""Benchmark decontamination by runs of words that edits leave intact.
 
-The CGK embedding walks over a sequence and steps on at random, as the symbol
-under it decides; sequences a few edits apart soon walk in step again, so their
-edit distance becomes a Hamming distance.  Windows of about the size of an item
-start at every fourth word of a document and walk beside the same windows of the
-benchmark items.  A few sampled places of the walk make a key; windows that share
-a key in one of several repetitions are candidates, and the exact edit distance
-between the whole item and the document's words there decides.
+Edits cut an item into one more piece than there are edits, so a copy with few enough
+of them still holds a run of the item's words of a length that follows from the item's
+own.  Every run of that length in the benchmark is looked up at every word of the
+documents, which finds all copies within the limit; the exact edit distance between
+the whole item and the document's words there decides.
 
 Words stand for characters here, so case and punctuation don't hide a copy.  The
 benchmark goes to the tasks in blocks of at most ``BLOCK`` items.
@@ -21,33 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.llm.batches import filter_texts, map_texts
-from reelgraph.llm.word_hash import lower_bytes, word_hashes
+from reelgraph.llm.word_hash import lower_bytes, shingle_hashes, word_hashes
 from reelgraph.sources.tables import read_table
 
-STRIDE = 4
-SIZES = (4, 8, 16, 32, 64)   # words in a window; an item uses the largest within two thirds of its words
-MIN_WORDS = 7                # shorter items can't be told from chance
-REPETITIONS = 4
-SAMPLED = 7                  # places of a walk, which often stands still between two
 MAX_EDITS = 0.2              # of the item's words
+MIN_WORDS = 7                # shorter items are not searched for
 BLOCK = 20_000
 _U = np.uint64
 _FILTER = 1 << 18
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, repetition: int) -> np.ndarray:
-    """Keys of the windows of ``size`` words at ``starts``: hashes of the sampled places of their walks."""
-    random = np.random.default_rng([size, repetition])
-    sampled = set(random.choice(size, min(SAMPLED, size), replace=False).tolist())
-    turns = random.integers(0, 1 << 63, size, dtype=np.uint64) | _U(1)
-    at, key = starts.copy(), np.full(len(starts), size * 97 + repetition, np.uint64)
-    for step in range(max(sampled) + 1):
-        under = words[at]
-        if step in sampled:
-            key = (key ^ under) * _U(0xBF58476D1CE4E5B9)
-            key ^= key >> _U(29)
-        at += ((under * turns[step]) >> _U(63)).astype(np.int64)
-    return key
+def intact_run(n_words: int) -> int:
+    """The length of a run that no allowed number of edits can take from all of an item."""
+    edits = int(MAX_EDITS * n_words)
+    return -(-(n_words - edits) // (edits + 1))
 
 
 def edit_distance(item: np.ndarray, region: np.ndarray) -> int:
@@ -66,20 +51,18 @@ class LeakFinder:
         self.items = [(i, word_hashes(lower_bytes(t or ""))[0]) for i, t in items]
         keys, values = {}, {}
         for n, (_, words) in enumerate(self.items):
-            if len(words) < MIN_WORDS:
-                continue
-            size = max(s for s in SIZES if s <= max(2 * len(words) // 3, SIZES[0]))
-            starts = np.arange(len(words) - size + 1)
-            for repetition in range(REPETITIONS):
-                keys.setdefault((size, repetition), []).append(walk_keys(words, starts, size, repetition))
-                values.setdefault((size, repetition), []).append(np.stack([np.full(len(starts), n), starts], 1))
+            if len(words) >= MIN_WORDS:
+                size = intact_run(len(words))
+                runs = shingle_hashes(words, size)
+                keys.setdefault(size, []).append(runs)
+                values.setdefault(size, []).append(np.stack([np.full(len(runs), n), np.arange(len(runs))], 1))
         self.tables = {}
-        for k in keys:
-            key, value = np.concatenate(keys[k]), np.concatenate(values[k])
+        for size in keys:
+            key, value = np.concatenate(keys[size]), np.concatenate(values[size])
             order = np.argsort(key, kind="stable")
             seen = np.zeros(_FILTER, bool)
             seen[(key & _U(_FILTER - 1)).astype(np.int64)] = True
-            self.tables[k] = key[order], value[order], seen
+            self.tables[size] = key[order], value[order], seen
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """(text index, item id, edits, words of the item) of every leak."""
@@ -87,23 +70,24 @@ class LeakFinder:
         words, places = word_hashes(b"\n".join(raws))
         begins = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raws])])
         bounds = np.searchsorted(places, begins)          # words bounds[i] to bounds[i + 1] are of text i
-        padded = np.concatenate([words, np.zeros(max(SIZES), np.uint64)])
-        starts = np.arange(0, len(words), STRIDE)
         near = set()
-        for (size, repetition), (keys, values, seen) in self.tables.items():
-            own = walk_keys(padded, starts, size, repetition)
-            maybe = np.flatnonzero(seen[(own & _U(_FILTER - 1)).astype(np.int64)])
-            low, high = np.searchsorted(keys, own[maybe]), np.searchsorted(keys, own[maybe], "right")
+        for size, (keys, values, seen) in self.tables.items():
+            if len(words) < size:
+                continue
+            own = shingle_hashes(words, size)
+            at = np.flatnonzero(seen[(own & _U(_FILTER - 1)).astype(np.int64)])
+            text = np.searchsorted(bounds, at, "right") - 1
+            inside = at + size <= bounds[text + 1]
+            at, text = at[inside], text[inside]
+            low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], "right")
             for k in np.flatnonzero(high > low):
-                start = int(starts[maybe[k]])
-                near.update((n, start - offset) for n, offset in values[low[k]:high[k]].tolist())
+                near.update((int(text[k]), n, int(at[k]) - offset) for n, offset in values[low[k]:high[k]].tolist())
         best: dict[tuple[int, int], int] = {}
-        for n, start in sorted(near):
+        for text, n, start in sorted(near):
+            if best.get((text, n)) == 0:
+                continue
             item = self.items[n][1]
             most = int(MAX_EDITS * len(item))
-            text = int(np.searchsorted(bounds, start + len(item) // 2, "right")) - 1
-            if not 0 <= text < len(texts) or best.get((text, n)) == 0:
-                continue
             low, high = max(start, bounds[text]), min(start + len(item), bounds[text + 1])
             if high - low == len(item) and (words[low:high] == item).all():
                 edits = 0

@@ -6,12 +6,15 @@ own.  Every run of that length in the benchmark is looked up at every word of th
 documents, which finds all copies within the limit; the exact edit distance between
 the whole item and the document's words there decides.
 
-Words stand for characters here, so case and punctuation don't hide a copy.  The
+Words stand for characters here, so case and punctuation don't hide a copy.  In scripts
+without spaces between words each character is a word.  Items of fewer than five words
+must occur as they are; an item of one common word is found in most documents.  The
 benchmark goes to the tasks in blocks of at most ``BLOCK`` items.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 import numpy as np
@@ -23,10 +26,21 @@ from reelgraph.llm.word_hash import lower_bytes, shingle_hashes, word_hashes
 from reelgraph.sources.tables import read_table
 
 MAX_EDITS = 0.2              # of the item's words
-MIN_WORDS = 7                # shorter items are not searched for
 BLOCK = 20_000
 _U = np.uint64
 _FILTER = 1 << 18
+#: Dashes, quotation marks, and the punctuation of Chinese and Japanese.
+_MARKS = re.compile("[\u2010-\u2027\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
+
+
+def spaced_bytes(text: str) -> bytes:
+    """``lower_bytes`` with spaces around each character of a script without spaces."""
+    if not text.isascii():
+        text = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", _MARKS.sub(" ", text))
+    return lower_bytes(text)
 
 
 def intact_run(n_words: int) -> int:
@@ -48,10 +62,10 @@ def edit_distance(item: np.ndarray, region: np.ndarray) -> int:
 
 class LeakFinder:
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, word_hashes(lower_bytes(t or ""))[0]) for i, t in items]
+        self.items = [(i, word_hashes(spaced_bytes(t or ""))[0]) for i, t in items]
         keys, values = {}, {}
         for n, (_, words) in enumerate(self.items):
-            if len(words) >= MIN_WORDS:
+            if len(words):
                 size = intact_run(len(words))
                 runs = shingle_hashes(words, size)
                 keys.setdefault(size, []).append(runs)
@@ -66,7 +80,7 @@ class LeakFinder:
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """(text index, item id, edits, words of the item) of every leak."""
-        raws = [lower_bytes(t) for t in texts]
+        raws = [spaced_bytes(t) for t in texts]
         words, places = word_hashes(b"\n".join(raws))
         begins = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raws])])
         bounds = np.searchsorted(places, begins)          # words bounds[i] to bounds[i + 1] are of text i

@@ -6,9 +6,10 @@ page (presentation) and repeats the same text (content) has a low entropy-based
 importance; blocks below such a node are left out of each page.  Hosts with few
 pages use the tree merged over all hosts.
 
-Names decide where they are clear: what stands inside an article or main element
-is content, and menus, footers, sidebars, notices, adverts, forms and comments
-never are.
+Names help where they are clear.  Menus, footers, sidebars, notices, adverts, forms
+and comments are never content.  Inside an article or main element only what is the
+same on nearly every page is left out, and where such elements hold most of a page's
+important text, the rest of the page is left out too.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from reelgraph.sources.tables import read_table
 
 MIN_PAGES = 20          # of a host with its own tree
 IMPORTANCE = 0.5
+NAMED_IMPORTANCE = 0.2  # is enough inside an article or main element
 CONTENT_SHARE = 0.9     # of a node's importance; the rest is presentation
 ANY_HOST = ""
 
@@ -37,6 +39,7 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 NO_TEXT = set("head script style noscript template svg math iframe object canvas audio video textarea select "
               "button map".split())
 CONTENT = {"article", "main"}
+CONTENT_PATH = r"/(article|main)(\.[^/]*)?(/|$)"
 NOISE = set("nav footer aside form menu dialog".split())
 NOISE_NAMES = re.compile(
     r"(^|[-_\s])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|comments?|"
@@ -51,7 +54,7 @@ HOLDERS = {"ul", "ol", "dl", "table", "body"}
 
 class PageBlocks(HTMLParser):
     """Cuts a page into blocks of text: [path, verdict, text], the verdict being True
-    for content by name, False for noise by name, None where the tree must decide."""
+    for content by name, False for noise by name, None where names say nothing."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -130,8 +133,8 @@ def _features(batches):
         rows = []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             page = PageBlocks(html or "")
-            undecided = {path for path, verdict, _ in page.blocks if verdict is None}
-            rows += {(host, path, "content", _digest(text)) for path, verdict, text in page.blocks if verdict is None}
+            undecided = {path for path, verdict, _ in page.blocks if verdict is not False}
+            rows += {(host, path, "content", _digest(text)) for path, verdict, text in page.blocks if verdict is not False}
             rows += [(host, path, "look", _digest(" ".join(page.children.get(path, [])))) for path in undecided]
             rows += [(host, path, "page", 0) for path in undecided]
         columns = list(zip(*rows)) or [[], [], [], []]
@@ -145,7 +148,7 @@ def host_of(url: str = "url"):
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """host, path, pages and importance of the merged nodes that names don't decide; the
+    """host, path, pages and importance of the merged nodes that aren't noise by name; the
     tree over all hosts has the host ``''``."""
     seen = pages.select(host_of().alias("host"), "html").mapInArrow(
         _features, "host string, path string, kind string, feature bigint")
@@ -169,10 +172,11 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
 def extract_text(html: str, unimportant: set[str]) -> str:
     """The important blocks of a page in page order, one per line."""
-    blocks = PageBlocks(html).blocks
-    if any(verdict for _, verdict, _ in blocks):
-        return "\n".join(text for _, verdict, text in blocks if verdict)
-    return "\n".join(text for path, verdict, text in blocks if verdict is None and path not in unimportant)
+    blocks = [(verdict, text) for path, verdict, text in PageBlocks(html).blocks
+              if verdict is not False and path not in unimportant]
+    named = [text for verdict, text in blocks if verdict]
+    texts = [text for _, text in blocks]
+    return "\n".join(named if 2 * sum(map(len, named)) > sum(map(len, texts)) else texts)
 
 
 def _extractor(other: set[str]):
@@ -192,7 +196,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Null and empty pages have an empty text; repeated rows each get a row; pages with a
     null or odd url use the tree of all hosts.
     """
-    low = F.when(F.col("importance") < IMPORTANCE, F.col("path"))
+    enough = F.when(F.col("path").rlike(CONTENT_PATH), NAMED_IMPORTANCE).otherwise(IMPORTANCE)
+    low = F.when(F.col("importance") < enough, F.col("path"))
     trees = materialize(
         style_tree(pages).filter((F.col("pages") >= MIN_PAGES) | (F.col("host") == ANY_HOST))
                          .groupBy("host").agg(F.collect_set(low).alias("own")))

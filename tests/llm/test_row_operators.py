@@ -149,3 +149,14 @@ def test_page_text(spark):
         spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert rows[7].text == "Story 7 of the day" and rows[7].n_chars == 18
     assert [rows[i].text for i in (40, 41, 42)] == ["", "Lone", ""]
+
+
+def test_names_do_not_outweigh_the_tree(spark):
+    story = "Story {0} of the day tells at length what happened in town {0} and who was there."
+    beside = "<body><div class=x><p>" + story + "</p></div><article class=t><p>More {0}</p></article></body>"
+    inside = "<body><article><div class=k>Call our office</div><p>" + story + "</p></article></body>"
+    pages = [(i, f"http://{host}.example/{i}", page.format(i)) for k, (host, page) in enumerate([("a", beside), ("b", inside)])
+             for i in range(40 * k, 40 * k + 40)]
+    rows = {r.page_id: r.text for r in page_text.extract_pages(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert rows[7].startswith(story.format(7)) and rows[47] == story.format(47)

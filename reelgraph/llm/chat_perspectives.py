@@ -6,7 +6,7 @@ speakers appear as named users, and system turns stay context for everybody.
 
 Long dialogues are cut into segments of ``SEGMENT_TURNS`` turn numbers, so one
 conversation never has to fit one task; each segment is rendered for each
-participant of the whole conversation.
+participant of the whole conversation, after the system turns that opened it.
 """
 
 from __future__ import annotations
@@ -28,12 +28,25 @@ def _header(speaker: Column, target: Column) -> Column:
     return F.concat(F.lit(OPEN), role, F.lit("\n"))
 
 
+def _openings(said: DataFrame) -> DataFrame:
+    """The system turns before anybody spoke, of conversations that go on in a later segment."""
+    place = F.struct("turn", "speaker")
+    first = said.groupBy(F.col("conv_id").alias("of")).agg(
+        F.min(F.when(F.col("speaker") != SYSTEM, place)).alias("speech"), F.max("segment").alias("last"))
+    first = first.filter(F.col("speech").isNotNull())
+    return (said.filter(F.col("speaker") == SYSTEM).join(first, F.col("conv_id").eqNullSafe(F.col("of")))
+                .filter((F.col("segment") < F.col("last")) & (place < F.col("speech")))
+                .groupBy(F.col("conv_id").alias("opened"))
+                .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("opening")))
+
+
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """One row per conversation, segment and participant.
 
     ``turns`` has conv_id, turn, role and text.  ``rendered`` is the dialogue and
     ``targets`` lists the [start, end) code points that the participant wrote, with
-    their end mark.  Null or blank roles speak as ``unknown``, null texts are
+    their end mark.  Later segments begin with the opening system turns, which
+    ``n_turns`` does not count again.  Null or blank roles speak as ``unknown``, null texts are
     empty, null turn numbers come first, equal turn numbers are ordered by
     speaker and text, and repeated rows are repeated turns.  A conversation of
     system turns alone has no participant and gives no row.  Turn marks inside a
@@ -49,8 +62,11 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
     people = (said.filter(F.col("speaker") != SYSTEM)
                   .select(F.col("conv_id").alias("of"), F.col("speaker").alias("participant")).distinct())
+    people = people.join(_openings(said), F.col("of").eqNullSafe(F.col("opened")), "left")
     views = segments.join(people, F.col("conv_id").eqNullSafe(F.col("of")))
-    views = views.withColumn("parts", F.transform("turns", lambda t: F.struct(
+    before = F.filter("opening", lambda t: t < F.col("turns")[0])
+    shown = F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat(before, "turns"))
+    views = views.withColumn("parts", F.transform(shown, lambda t: F.struct(
         _header(t["speaker"], t["speaker"] == F.col("participant")).alias("head"),
         F.concat(t["text"], F.lit(CLOSE)).alias("body"),
         (t["speaker"] == F.col("participant")).alias("target"))))

@@ -60,6 +60,18 @@ def test_perspectives_mark_what_each_participant_wrote(spark):
     assert said(rows[3, 1, "cy"]) == [] and said(rows[3, 1, "di"]) == ["late<|end|>\n"]
 
 
+def test_later_segments_begin_with_the_opening_system_turns(spark):
+    # Made-up chat turns.
+    turns = [(c, k, "system" if k in (0, 1, 4) else "Ann" if k % 2 else "Bo", f"t{k}") for c in (1, None) for k in range(7)]
+    df = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    rows = {(r.conv_id, r.segment, r.participant): r for r in chat_perspectives.rotate_perspectives(df, 3).collect()}
+    texts = lambda r: [x.split("\n")[1].removesuffix("<|end|>") for x in r.rendered.split("<|turn|>")[1:]]
+    for c in (1, None):
+        assert [texts(rows[c, k, "ann"]) for k in range(3)] == [["t0", "t1", "t2"], ["t0", "t1", "t3", "t4", "t5"], ["t0", "t1", "t6"]]
+        late = rows[c, 1, "ann"]
+        assert [late.rendered[s.start:s.end] for s in late.targets] == ["t3<|end|>\n", "t5<|end|>\n"] and late.n_turns == 3
+
+
 def test_pieces_equal_the_library_and_spans_cover_the_text(spark, docs):
     model = sentence_pieces.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)

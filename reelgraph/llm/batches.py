@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reelgraph.session import workspace
+
 #: Rows that a function sees at once; long texts keep such a slice within tens of megabytes.
 ROWS = 256
 
@@ -51,3 +53,10 @@ def filter_texts(docs: DataFrame, make: Callable[[], Callable[[list], Sequence[b
             yield batch.filter(pa.array(function([t or "" for t in batch.column(text).to_pylist()]), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as compressed Parquet under the checkpoint folder and continue from the written copy."""
+    path = workspace(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,7 +29,7 @@ LENGTH = 1024
 END = 0                  # id after each document
 TOKENIZER = "byte_bpe_50k.json"
 STRETCH = 1 << 20        # characters of a long text that are cut into pieces at once
-CACHED = 300_000         # pieces with known ids, of at most CACHED_LENGTH characters
+CACHED = 400_000         # pieces of at most CACHED_LENGTH characters in each of two generations
 CACHED_LENGTH = 24
 
 _SPACES = "\t-\r \x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -58,16 +58,25 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}       # filled before ``known``; what is used again moves over
 
     def _encode(self, pieces: list[str]) -> bytes:
-        known = self.known
-        new = list({p for p in pieces if p not in known})
-        ids = (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        if len(known) + len(new) > CACHED:
-            known = self.known = {p: known[p] for p in set(pieces) if p in known}
-        fresh = dict(zip(new, ids))
-        known.update((p, i) for p, i in fresh.items() if len(p) <= CACHED_LENGTH)
-        return b"".join([known[p] if p in known else fresh[p] for p in pieces])
+        known, older, new = self.known, self.older, []
+        for piece in set(pieces):
+            if piece not in known:
+                if piece in older:
+                    known[piece] = older[piece]
+                else:
+                    new.append(piece)
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[piece] = array("I", found.ids).tobytes()
+        ids = b"".join([known[p] for p in pieces])
+        for piece in new:
+            if len(piece) > CACHED_LENGTH:
+                del known[piece]
+        if len(known) > CACHED:
+            self.older, self.known = known, {}
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [b"".join(self._encode(_PIECE.findall(part)) for part in _stretches(t)) for t in texts]

@@ -107,7 +107,7 @@ def test_pieces_encode_like_the_whole_text(tokenizer, monkeypatch):
     texts = ["".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(4000)] + [t or "" for t in TEXTS]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
-    assert len(encoder.known) <= 600
+    assert 0 < len(encoder.older) <= 550 and len(encoder.known) <= 500
 
 
 @pytest.mark.parametrize("length", [1024, 7])

@@ -17,11 +17,13 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.operators.iteration import materialize
+from reelgraph.operators.joins import join_update
 
 INFINITY = float("inf")
 
@@ -251,7 +253,8 @@ def propagate(vertices: DataFrame, edges: DataFrame,
               merge: Callable[[Column], Column],
               update: Callable[[Column, Column], Column],
               initial_message: Column | None = None,
-              max_iterations: int | None = None, active_direction: str = "either") -> DataFrame:
+              max_iterations: int | None = None, active_direction: str = "either",
+              max_broadcast_vertices: int = 1_000_000) -> DataFrame:
     """Run user rules over a graph in supersteps (the vertex-program model).
 
     ``vertices`` has ``id`` and ``attr``; ``edges`` has ``src``, ``dst`` and
@@ -264,35 +267,47 @@ def propagate(vertices: DataFrame, edges: DataFrame,
     combined with the aggregate ``merge`` (e.g. ``F.min``, ``F.sum``), and
     each vertex that received one takes ``update(attr, message)``.  The loop
     stops when no message is sent or after ``max_iterations`` supersteps, if given.
-    Returns ``id, attr``.
+    The edges are laid out once; each superstep first keeps those with an active end and
+    moves only these to the values of the other end.  Returns ``id, attr``.
     """
+    from reelgraph.operators.links import Links
+
     state = vertices.select("id", "attr")
     if initial_message is not None:
         state = state.select("id", update(F.col("attr"), initial_message).alias("attr"))
     state = materialize(state.withColumn("active", F.lit(True)))
-    links = materialize(edges.select("src", "dst", F.col("attr").alias("edge_attr")))
-    condition = {"out": F.col("src_active"), "in": F.col("dst_active"),
-                 "either": F.col("src_active") | F.col("dst_active"),
-                 "both": F.col("src_active") & F.col("dst_active")}[active_direction]
+    forward = edges.select("src", "dst", F.col("attr").alias("edge_attr"))
+    if active_direction != "in":
+        by_source = Links(forward, max_broadcast_vertices)
+    if active_direction in ("in", "either"):
+        by_target = Links(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "edge_attr"),
+                          max_broadcast_vertices)
+
+    def active_edges(links: Links, other_end: DataFrame, here: str, there: str) -> DataFrame:
+        """Edges whose first end is active and whose second is in ``other_end``, with the values of both."""
+        near = links.send(state.filter("active").select("id", F.col("attr").alias(here)))
+        return (links.look_up(near, other_end.select("id", F.col("attr").alias(there)), "dst")
+                     .select("src", "dst", "edge_attr", "src_attr", "dst_attr"))
+
     for _ in itertools.count() if max_iterations is None else range(max_iterations):
-        src = state.select(F.col("id").alias("src"), F.col("attr").alias("src_attr"),
-                           F.col("active").alias("src_active"))
-        dst = state.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr"),
-                           F.col("active").alias("dst_active"))
-        messages = (links.join(src, "src").join(dst, "dst").filter(condition)
-                         .select("dst", send(F.col("src_attr"), F.col("dst_attr"),
-                                             F.col("edge_attr")).alias("msg"))
-                         .filter(F.col("msg").isNotNull())
-                         .groupBy(F.col("dst").alias("id")).agg(merge(F.col("msg")).alias("msg")))
-        messages = materialize(messages)
+        parts = []
+        if active_direction != "in":
+            parts.append(active_edges(by_source, state.filter("active") if active_direction == "both" else state,
+                                      "src_attr", "dst_attr"))
+        if active_direction in ("in", "either"):
+            # Edges with two active ends are among those found by their source already.
+            rest = state.filter("not active") if active_direction == "either" else state
+            parts.append(active_edges(by_target, rest, "dst_attr", "src_attr").select(
+                F.col("dst").alias("src"), F.col("src").alias("dst"), "edge_attr", "src_attr", "dst_attr"))
+        messages = materialize(
+            reduce(DataFrame.unionByName, parts)
+            .select("dst", send(F.col("src_attr"), F.col("dst_attr"), F.col("edge_attr")).alias("msg"))
+            .filter(F.col("msg").isNotNull())
+            .groupBy(F.col("dst").alias("id")).agg(merge(F.col("msg")).alias("msg")))
         if messages.isEmpty():
             break
-        state = materialize(
-            state.join(messages, "id", "left")
-                 .select("id",
-                         F.when(F.col("msg").isNotNull(), update(F.col("attr"), F.col("msg")))
-                          .otherwise(F.col("attr")).alias("attr"),
-                         F.col("msg").isNotNull().alias("active")))
+        state = materialize(join_update(state.withColumn("active", F.lit(False)), messages, "id",
+                                        {"attr": update(F.col("attr"), F.col("msg")), "active": F.lit(True)}))
     return state.select("id", "attr")
 
 

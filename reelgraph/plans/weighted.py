@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
+from reelgraph.operators import structure
 from reelgraph.operators.iteration import materialize
 from reelgraph.operators.ranking import global_positions
 from reelgraph.sources import tables
@@ -63,6 +64,11 @@ def propagate(spark: SparkSession, folder: str, source: int = SOURCE,
     return result.select("id", F.col("attr").alias("distance"))
 
 
+def spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest set of edges that still links everything the weighted graph links, in any direction."""
+    return structure.spanning_forest(weighted(spark, folder))
+
+
 def synthetic_lognormal_graph(spark: SparkSession, folder: str, mu: float = 4.0,
                               sigma: float = 1.3, seed: int = 0) -> DataFrame:
     """A seeded log-normal graph with as many vertices as the follower graph

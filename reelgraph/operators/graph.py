@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.operators.iteration import materialize
+from reelgraph.operators.iteration import materialize, next_round
 from reelgraph.operators.joins import join_update
 
 INFINITY = float("inf")
@@ -184,7 +184,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
                 F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
             sums = (links.join(F.broadcast(shares), "src")
                          .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("total")))
-            ranks = materialize(ranks.join(F.broadcast(sums), "id", "left")
+            ranks = next_round(ranks.join(F.broadcast(sums), "id", "left")
                                      .select("id", "out_degree", step(F.col("total")).alias("rank")))
         return ranks.select("id", "rank")
 
@@ -239,7 +239,7 @@ def shortest_paths(edges: DataFrame, source: int, max_rounds: int | None = None,
         offers = (links.join(F.broadcast(sending) if n_sending <= max_broadcast_rows else sending, "src")
                        .groupBy(F.col("dst").alias("id"))
                        .agg(F.min(F.col("base") + F.col("weight")).alias("offer")))
-        state = materialize(state.join(offers, "id", "left").select(
+        state = next_round(state.join(offers, "id", "left").select(
             "id", F.least("distance", "offer").alias("distance"),
             F.coalesce(F.col("offer") < F.col("distance"), F.lit(False)).alias("improved")))
 
@@ -306,7 +306,7 @@ def propagate(vertices: DataFrame, edges: DataFrame,
             .groupBy(F.col("dst").alias("id")).agg(merge(F.col("msg")).alias("msg")))
         if messages.isEmpty():
             break
-        state = materialize(join_update(state.withColumn("active", F.lit(False)), messages, "id",
+        state = next_round(join_update(state.withColumn("active", F.lit(False)), messages, "id",
                                         {"attr": update(F.col("attr"), F.col("msg")), "active": F.lit(True)}))
     return state.select("id", "attr")
 
@@ -354,7 +354,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
              .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
              .distinct())
     for _ in range(max_rounds):
-        pairs = materialize(_small_star(_large_star(pairs)))
+        pairs = next_round(_small_star(_large_star(pairs)))
         # The steps leave the edges unchanged exactly when they form stars,
         # i.e. no edge points at a vertex that itself points further.
         inner = pairs.select(F.col("hi").alias("lo")).distinct()

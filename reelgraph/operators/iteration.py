@@ -16,3 +16,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def next_round(df: DataFrame) -> DataFrame:
+    """``materialize`` for loops of any length: the written copy forgets how it was made.
+
+    A checkpoint keeps the planner's estimate of its size.  For a join that is the product of
+    both sides, so a loop that joins its own last round squares it each time, until planning
+    spends all its time on multiplying numbers with millions of digits.
+    """
+    spark, written = df.sparkSession, materialize(df)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(written.toJavaRDD(), written.schema()), spark)

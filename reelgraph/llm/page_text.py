@@ -4,7 +4,9 @@ The pages of a host share a template.  Their documents are merged into one tree,
 whose nodes are told apart by tag and class.  A node that looks the same on every
 page (presentation) and repeats the same text (content) has a low entropy-based
 importance; blocks below such a node are left out of each page.  Hosts with few
-pages use the tree merged over all hosts.
+pages use the tree merged over all hosts, of which only common nodes are kept.
+Equal pages count as one, and a node is judged only if it is on enough
+different pages, so copies of a page don't look like a template.
 
 Names help where they are clear.  Menus, footers, sidebars, notices, adverts, forms
 and comments are never content.  Inside an article or main element only what is the
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,7 +30,8 @@ from reelgraph.operators.iteration import materialize
 from reelgraph.operators.joins import broadcast_if_small
 from reelgraph.sources.tables import read_table
 
-MIN_PAGES = 20          # of a host with its own tree
+MIN_PAGES = 20          # different pages with a node that is left out
+COMMON = 1000           # nodes of the tree over all hosts are on one in so many pages at least
 IMPORTANCE = 0.5
 NAMED_IMPORTANCE = 0.2  # is enough inside an article or main element
 CONTENT_SHARE = 0.9     # of a node's importance; the rest is presentation
@@ -39,7 +43,6 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 NO_TEXT = set("head script style noscript template svg math iframe object canvas audio video textarea select "
               "button map".split())
 CONTENT = {"article", "main"}
-CONTENT_PATH = r"/(article|main)(\.[^/]*)?(/|$)"
 NOISE = set("nav footer aside form menu dialog".split())
 NOISE_NAMES = re.compile(
     r"(^|[-_\s])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|comments?|"
@@ -53,14 +56,19 @@ HOLDERS = {"ul", "ol", "dl", "table", "body"}
 
 
 class PageBlocks(HTMLParser):
-    """Cuts a page into blocks of text: [path, verdict, text], the verdict being True
-    for content by name, False for noise by name, None where names say nothing."""
+    """Cuts a page into blocks of text: [node, verdict, text], the verdict being True
+    for content by name, False for noise by name, None where names say nothing.
+
+    A node is a hash of its parent, tag and class, so deep pages take no more room than flat ones.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool | None, str]] = []
-        self.children: dict[str, list[str]] = {}
-        self.open: list[tuple[str, str, bool | None, bool]] = [("", "", None, False)]  # tag, path, verdict, silent
+        self.blocks: list[tuple[int, bool | None, str]] = []
+        self.children: dict[int, list[str]] = {}
+        self.inside: set[int] = set()           # nodes that are or lie in an article or main element
+        self.open: list[tuple[str, int, bool | None, bool]] = [("", 0, None, False)]  # tag, node, verdict, silent
+        self.n_open: Counter[str] = Counter()
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -76,9 +84,12 @@ class PageBlocks(HTMLParser):
     def _close_to(self, depth: int) -> None:
         if any(x[0] not in INLINE for x in self.open[depth:]):
             self._end_block()
+        self.n_open.subtract(x[0] for x in self.open[depth:])
         del self.open[depth:]
 
     def _innermost(self, tags: set[str], within: set[str]) -> int:
+        if not any(self.n_open[t] > 0 for t in tags):
+            return 0
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] in tags:
                 return depth
@@ -97,12 +108,14 @@ class PageBlocks(HTMLParser):
                 self._close_to(depth)
             if tag in CLOSES and (depth := self._innermost(CLOSES[tag], HOLDERS)):
                 self._close_to(depth)
-        _, path, verdict, silent = self.open[-1]
+        _, node, verdict, silent = self.open[-1]
         named = {k: v or "" for k, v in attrs}
         names = f"{named.get('class', '')} {named.get('id', '')}"
         if tag not in INLINE:
-            self.children.setdefault(path, []).append(tag)
-            path = f"{path}/{tag}" + (f".{named['class'].split()[0]}" if named.get("class", "").split() else "")
+            self.children.setdefault(node, []).append(tag)
+            parent, node = node, _digest(f"{node}/{tag}.{''.join(named.get('class', '').split()[:1])}")
+            if tag in CONTENT or parent in self.inside:
+                self.inside.add(node)
         if verdict is not False:
             if (tag in NOISE or NOISE_NAMES.search(names) and tag not in {"html", "body"} | CONTENT
                     or named.get("role", "").lower() in NOISE_ROLES or tag == "header" and not verdict):
@@ -110,7 +123,8 @@ class PageBlocks(HTMLParser):
             elif tag in CONTENT:
                 verdict = True
         if tag not in VOID:
-            self.open.append((tag, path, verdict, silent or tag in NO_TEXT or "hidden" in named))
+            self.n_open[tag] += 1
+            self.open.append((tag, node, verdict, silent or tag in NO_TEXT or "hidden" in named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -129,57 +143,66 @@ def _digest(text: str) -> int:
 
 def _features(batches):
     """For each page and node: its presentation, each different text below it, and the node itself."""
+    names = ["host", "weight", "node", "inside", "kind", "feature"]
+    types = [pa.string(), pa.float64(), pa.int64(), pa.bool_(), pa.string(), pa.int64()]
     for batch in slices(batches):
         rows = []
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for host, html, weight in zip(*(c.to_pylist() for c in batch.columns)):
             page = PageBlocks(html or "")
-            undecided = {path for path, verdict, _ in page.blocks if verdict is not False}
-            rows += {(host, path, "content", _digest(text)) for path, verdict, text in page.blocks if verdict is not False}
-            rows += [(host, path, "look", _digest(" ".join(page.children.get(path, [])))) for path in undecided]
-            rows += [(host, path, "page", 0) for path in undecided]
-        columns = list(zip(*rows)) or [[], [], [], []]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.string(), pa.int64()))],
-            names=["host", "path", "kind", "feature"])
+            undecided = {node for node, verdict, _ in page.blocks if verdict is not False}
+            found = {(node, "content", _digest(text)) for node, verdict, text in page.blocks if verdict is not False}
+            found |= {(node, "look", _digest(" ".join(page.children.get(node, [])))) for node in undecided}
+            found |= {(node, "page", 0) for node in undecided}
+            rows += [(host, weight, node, node in page.inside, kind, feature) for node, kind, feature in found]
+        columns = list(zip(*rows)) or [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
 def host_of(url: str = "url"):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/:?#]*)", 1)), F.lit(ANY_HOST))
 
 
+def _weighted_pages(pages: DataFrame) -> DataFrame:
+    """host, html and weight: equal pages weigh 1 together, whatever their hosts."""
+    keyed = pages.select(host_of().alias("host"), "html", F.xxhash64("html").alias("page"))
+    copies = keyed.groupBy("page").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return (keyed.join(broadcast_if_small(copies), "page", "left")
+                 .select("host", "html", (1 / F.coalesce("copies", F.lit(1))).alias("weight")))
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
-    """host, path, pages and importance of the merged nodes that aren't noise by name; the
+    """host, node, inside, pages and importance of the merged nodes that aren't noise by name; the
     tree over all hosts has the host ``''``."""
-    seen = pages.select(host_of().alias("host"), "html").mapInArrow(
-        _features, "host string, path string, kind string, feature bigint")
-    own = seen.groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("n"))
+    seen = _weighted_pages(pages).mapInArrow(
+        _features, "host string, weight double, node bigint, inside boolean, kind string, feature bigint")
+    own = seen.groupBy("host", "node", "inside", "kind", "feature").agg(F.sum("weight").alias("n"))
     # Where the host is unknown its pages count for the tree of all hosts only.
     every = (own.withColumn("host", F.explode(F.array_distinct(F.array("host", F.lit(ANY_HOST)))))
-                .groupBy("host", "path", "kind", "feature").agg(F.sum("n").alias("n")))
+                .groupBy("host", "node", "inside", "kind", "feature").agg(F.round(F.sum("n"), 6).alias("n")))
     of = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value))
     n = F.col("n")
     # With m pages, a text on n of them has entropy log_m n, and a look on n of them adds
     # -(n/m) log_m (n/m) to the entropy of the node's presentation.
-    nodes = every.groupBy("host", "path").agg(
+    nodes = every.groupBy("host", "node", "inside").agg(
         of("page", n).alias("m"), of("content", n).alias("texts"), of("content", n * F.log(n)).alias("repeated"),
         of("look", n * F.log(n)).alias("same_look"))
     scale = F.log(F.greatest("m", F.lit(2)))
     content = 1 - F.col("repeated") / F.col("texts") / scale
     look = 1 - F.col("same_look") / F.col("m") / scale
-    return nodes.select("host", "path", F.col("m").alias("pages"),
+    return nodes.select("host", "node", "inside", F.col("m").alias("pages"),
                         (CONTENT_SHARE * content + (1 - CONTENT_SHARE) * look).alias("importance"))
 
 
-def extract_text(html: str, unimportant: set[str]) -> str:
+def extract_text(html: str, unimportant: set[int]) -> str:
     """The important blocks of a page in page order, one per line."""
-    blocks = [(verdict, text) for path, verdict, text in PageBlocks(html).blocks
-              if verdict is not False and path not in unimportant]
+    blocks = [(verdict, text) for node, verdict, text in PageBlocks(html).blocks
+              if verdict is not False and node not in unimportant]
     named = [text for verdict, text in blocks if verdict]
     texts = [text for _, text in blocks]
     return "\n".join(named if 2 * sum(map(len, named)) > sum(map(len, texts)) else texts)
 
 
-def _extractor(other: set[str]):
+def _extractor(other: set[int]):
     def run(batches):
         for batch in slices(batches):
             texts = [extract_text(html or "", other if own is None else set(own))
@@ -196,11 +219,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Null and empty pages have an empty text; repeated rows each get a row; pages with a
     null or odd url use the tree of all hosts.
     """
-    enough = F.when(F.col("path").rlike(CONTENT_PATH), NAMED_IMPORTANCE).otherwise(IMPORTANCE)
-    low = F.when(F.col("importance") < enough, F.col("path"))
-    trees = materialize(
-        style_tree(pages).filter((F.col("pages") >= MIN_PAGES) | (F.col("host") == ANY_HOST))
-                         .groupBy("host").agg(F.collect_set(low).alias("own")))
+    enough = F.when(F.col("inside"), NAMED_IMPORTANCE).otherwise(IMPORTANCE)
+    low = F.when(F.col("importance") < enough, F.col("node"))
+    least = F.when(F.col("host") == ANY_HOST, F.lit(max(MIN_PAGES, pages.count() / COMMON))).otherwise(MIN_PAGES)
+    trees = materialize(style_tree(pages).filter(F.col("pages") >= least)
+                        .groupBy("host").agg(F.collect_set(low).alias("own")))
+    # At most COMMON times the nodes of an average page, eight bytes each.
     everywhere = trees.filter(F.col("host") == ANY_HOST).collect()  # one row at most
     other = set(everywhere[0]["own"]) if everywhere else set()
     rows = (pages.select("page_id", "url", "html", host_of().alias("host"))

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import re
+import tracemalloc
 import zlib
 
 import pytest
@@ -172,3 +173,21 @@ def test_names_do_not_outweigh_the_tree(spark):
     rows = {r.page_id: r.text for r in page_text.extract_pages(
         spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert rows[7].startswith(story.format(7)) and rows[47] == story.format(47)
+
+
+def test_copied_pages_keep_their_text(spark):
+    page = "<html><body><div class='post-{0}'><p>The story of number {0} is told here.</p></div></body></html>"
+    pages = [(i, f"http://host{i % 3}.example/{i}", page.format(i // 2)) for i in range(200)]      # 100 pairs
+    pages += [(200 + i, f"http://mirror{i}.example/", page.format(999)) for i in range(60)]        # and a page on 60 hosts
+    rows = page_text.extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {
+        i: f"The story of number {i // 2 if i < 200 else 999} is told here." for i in range(260)}
+
+
+def test_deep_and_unbalanced_pages():
+    tracemalloc.start()
+    assert page_text.extract_text("<div>" * 200_000 + "Deep", set()) == "Deep"
+    assert page_text.extract_text("<div>" * 20_000 + "</p></li>" * 20_000 + "Odd", set()) == "Odd"
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20

@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -55,6 +56,16 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 HOLDERS = {"ul", "ol", "dl", "table", "body"}
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+@lru_cache(maxsize=50_000)
+def _child(node: int, tag: str, name: str) -> int:
+    """The node of an element below ``node``; the pages of a site share most of theirs."""
+    return _digest(f"{node}/{tag}.{name}")
+
+
 class PageBlocks(HTMLParser):
     """Cuts a page into blocks of text: [node, verdict, text], the verdict being True
     for content by name, False for noise by name, None where names say nothing.
@@ -88,7 +99,10 @@ class PageBlocks(HTMLParser):
         del self.open[depth:]
 
     def _innermost(self, tags: set[str], within: set[str]) -> int:
-        if not any(self.n_open[t] > 0 for t in tags):
+        for tag in tags:
+            if self.n_open.get(tag, 0) > 0:
+                break
+        else:
             return 0
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] in tags:
@@ -113,7 +127,7 @@ class PageBlocks(HTMLParser):
         names = f"{named.get('class', '')} {named.get('id', '')}"
         if tag not in INLINE:
             self.children.setdefault(node, []).append(tag)
-            parent, node = node, _digest(f"{node}/{tag}.{''.join(named.get('class', '').split()[:1])}")
+            parent, node = node, _child(node, tag, "".join(named.get("class", "").split()[:1]))
             if tag in CONTENT or parent in self.inside:
                 self.inside.add(node)
         if verdict is not False:
@@ -137,10 +151,6 @@ class PageBlocks(HTMLParser):
             self.text.append(data)
 
 
-def _digest(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
-
-
 def _features(batches):
     """For each page and node: its presentation, each different text below it, and the node itself."""
     names = ["host", "weight", "node", "inside", "kind", "feature"]

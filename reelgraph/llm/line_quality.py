@@ -1,7 +1,8 @@
 """Line-first quality rules.
 
 A document is cleaned line by line: lines without any sentence mark, lines made
-of navigation separators or symbol noise, and short boilerplate lines go.  Then
+of navigation separators or symbol noise, and short boilerplate lines go.  The marks
+of all scripts count; a line of Thai or Lao, which write none, needs enough letters.  Then
 the document is rejected when the removed lines held more than ``MAX_LOST`` of
 its text.  Before that, a document fails outright when it has fewer than
 ``MIN_WORDS`` words or when more than ``MAX_REPEATED`` percent of its words lie
@@ -26,9 +27,17 @@ MAX_REPEATED = 30       # percent of the words
 MAX_LOST = 0.5          # share of the text in removed lines
 SEPARATORS = "|»›•·"
 BOILERPLATE_WORDS = 30  # longer lines are prose that mentions such a phrase
+#: Marks outside ASCII, but for bullets, quotation signs and references; or a long line of Thai or Lao.
+OTHER_SENTENCES = (r"[\p{Po}&&[^\x00-\x7F·•‣§¶†‡※¡¿]]"
+                   r"|(?:[\p{IsThai}\p{IsLao}][^\p{IsThai}\p{IsLao}]*){40}")
+#: Scripts without spaces between words, where two characters count as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 BOILERPLATE = (r"(?i)all rights reserved|©|\bcopyright\b|\bcookies?\b|privacy policy|terms of (use|service)"
                r"|enable javascript|subscribe to|sign up for|follow us|share this|read more"
-               r"|\b(licensed|released|distributed|available) under\b")
+               r"|\b(licensed|released|distributed|available) under\b"
+               r"|rechte vorbehalten|(derechos|direitos) reservados")
+OTHER_BOILERPLATE = (r"droits réservés|права защищены|版权所有|版權所有|保留所有权利|無断転載|저작권자|무단 전재"
+                     r"|सर्वाधिकार सुरक्षित|الحقوق محفوظة|สงวนลิขสิทธิ์")
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -42,11 +51,17 @@ def _occurrences(text: Column, characters: str) -> Column:
 def line_passes(line: Column) -> Column:
     """True for blank lines and for lines that no rule removes."""
     words = _occurrences(F.trim(line), " ") + 1
+    # The costlier patterns run only where the plain test before them leaves the answer open.
+    beyond_ascii = F.octet_length(line) > F.length(line)
+    all_words = words + F.when(beyond_ascii, F.regexp_count(line, F.lit(UNSPACED)) / 2).otherwise(0)
+    separators, symbols = _occurrences(line, SEPARATORS) * 5, _occurrences(line, SYMBOLS) * 3
     blank = F.length(_without(line, SPACES)) == 0
-    no_sentence = ~line.rlike(r"[.!?…。:;]")
-    navigation = _occurrences(line, SEPARATORS) * 5 >= words
-    noise = _occurrences(line, SYMBOLS) * 3 >= words
-    boilerplate = (words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE)
+    no_sentence = ~line.rlike(r"[.!?…。:;]") & ~(beyond_ascii & line.rlike(OTHER_SENTENCES))
+    navigation = (separators >= words) & (separators >= all_words)
+    noise = (symbols >= words) & (symbols >= all_words)
+    boilerplate = ((words <= BOILERPLATE_WORDS)
+                   & (line.rlike(BOILERPLATE) | (beyond_ascii & line.rlike(OTHER_BOILERPLATE)))
+                   & (all_words <= BOILERPLATE_WORDS))
     return blank | ~(no_sentence | navigation | noise | boilerplate)
 
 

@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import sentencepiece
@@ -26,8 +27,8 @@ from reelgraph.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Different words that one task remembers, about 50 MB.
-REMEMBERED = 200_000
+#: Bytes of words and their ids that a Python process remembers.
+REMEMBERED = 48 << 20
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:
@@ -113,6 +114,7 @@ class SpanEncoder:
         self.map = CharacterMap(rules[2]) if rules.get(2) else None
         self.prefix, self.trim = rules.get(3, 1), rules.get(4, 1)
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
         """The text with plain spaces, and for each of its bytes (and its end) the
@@ -133,12 +135,17 @@ class SpanEncoder:
         return "".join(out), np.array(source + [at])
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; each begins with the space that the library adds by itself."""
-        if len(self.known) + len(words) > REMEMBERED:
+        """Encode new words; each begins with the space that the library adds by itself.
+
+        What was known before is forgotten once it takes too much room: texts without
+        spaces are one long word each."""
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
         new = [w for w in words if w not in self.known]
         for word, ids in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)):
-            self.known[word] = np.array(ids if word != " " else [self.space], np.int32).tobytes()
+            self.known[word] = packed = np.array(ids if word != " " else [self.space], np.int32).tobytes()
+            self.held += getsizeof(word) + getsizeof(packed) + 100  # and the place in the table
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids and, one more than ids, the byte edges: piece i covers

@@ -46,6 +46,19 @@ def test_quality_measures_and_lines(spark, docs):
     assert line_quality.keep_good(docs.filter("false")).collect() == []
 
 
+def test_prose_of_any_script_is_kept(spark):
+    prose = {
+        "hi": "यह शहर नदी के किनारे बसा है और यहाँ हर साल मेला लगता है।",
+        "ar": "هل زرت المدينة القديمة في الصيف الماضي مع عائلتك وأصدقائك؟",
+        "zh": "这座城市位于河边，每年有20%的游客在春天来到这里！",
+        "th": "เมืองนี้ตั้งอยู่ริมแม่น้ำและมีงานเทศกาลทุกปีในช่วงฤดูหนาว",
+        "en": "The town lies by the river and holds a fair every year."}
+    other = {"menu": "首页 | 新闻 | 联系", "rights": "版权所有 2020。", "label": "मुख्य पृष्ठ", "thai menu": "หน้าแรก"}
+    lines = spark.createDataFrame(list((prose | other).items()), "name string, line string")
+    passed = {r.name for r in lines.filter(line_quality.line_passes(lines.line)).collect()}
+    assert passed == set(prose)
+
+
 def test_perspectives_mark_what_each_participant_wrote(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi <|turn|>"), (1, 2, "Bo", "Hello"), (1, 2, "Bo", "Hello"),
@@ -89,6 +102,16 @@ def test_pieces_equal_the_library_and_spans_cover_the_text(spark, docs):
     assert parts[0] == b"The" and all(len(p) == 1 for p, i in zip(parts, ids) if library.is_byte(int(i)))
 
 
+def test_long_words_do_not_pile_up(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED", 1 << 20)
+    encoder = sentence_pieces.SpanEncoder(sentence_pieces.read_model())
+    for i in range(300):
+        text = f"{i}" + "無空格的長文" * 500
+        (ids, _), = encoder.encode([text])
+        assert i % 50 or ids.tolist() == encoder.model.encode(text)
+        assert encoder.held < 2 << 20 and sum(map(len, encoder.known)) < 2 << 20
+
+
 def test_character_map_takes_the_longest_prefix():
     normalizer = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     spec = normalizer.serialized_normalizer_spec

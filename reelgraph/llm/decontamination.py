@@ -3,8 +3,9 @@
 Edits cut an item into one more piece than there are edits, so a copy with few enough
 of them still holds a run of the item's words of a length that follows from the item's
 own.  Every run of that length in the benchmark is looked up at every word of the
-documents, which finds all copies within the limit; the exact edit distance between
-the whole item and the document's words there decides.
+documents, which finds all copies within the limit.  Many items may share such a run,
+so items that have too many words which the document lacks are left out at once; the exact
+edit distance between the whole item and the document's words there decides.
 
 Words stand for characters here, so case and punctuation don't hide a copy.  In scripts
 without spaces between words each character is a word.  Items of fewer than five words
@@ -63,6 +64,11 @@ def edit_distance(item: np.ndarray, region: np.ndarray) -> int:
 class LeakFinder:
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, word_hashes(spaced_bytes(t or ""))[0]) for i, t in items]
+        sizes = np.array([len(words) for _, words in self.items], np.int64)
+        self.most = (MAX_EDITS * sizes).astype(np.int64)
+        every = np.concatenate([words for _, words in self.items] or [np.zeros(0, np.uint64)])
+        self.vocabulary, self.word_ids = np.unique(every, return_inverse=True)
+        self.ends = np.cumsum(sizes)
         keys, values = {}, {}
         for n, (_, words) in enumerate(self.items):
             if len(words):
@@ -78,13 +84,21 @@ class LeakFinder:
             seen[(key & _U(_FILTER - 1)).astype(np.int64)] = True
             self.tables[size] = key[order], value[order], seen
 
+    def _possible(self, words: np.ndarray) -> np.ndarray:
+        """For each item, whether ``words`` lacks few enough of its words: each one takes an edit at least."""
+        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        lacking = np.ones(len(self.vocabulary), bool)
+        lacking[at[self.vocabulary[at] == words]] = False
+        missing = np.concatenate([[0], np.cumsum(lacking[self.word_ids])])[self.ends]
+        return np.diff(missing, prepend=0) <= self.most
+
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """(text index, item id, edits, words of the item) of every leak."""
         raws = [spaced_bytes(t) for t in texts]
         words, places = word_hashes(b"\n".join(raws))
         begins = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raws])])
         bounds = np.searchsorted(places, begins)          # words bounds[i] to bounds[i + 1] are of text i
-        near = set()
+        near, possible = set(), {}
         for size, (keys, values, seen) in self.tables.items():
             if len(words) < size:
                 continue
@@ -95,13 +109,17 @@ class LeakFinder:
             at, text = at[inside], text[inside]
             low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], "right")
             for k in np.flatnonzero(high > low):
-                near.update((int(text[k]), n, int(at[k]) - offset) for n, offset in values[low[k]:high[k]].tolist())
+                own = int(text[k])
+                if own not in possible:
+                    possible[own] = self._possible(words[bounds[own]:bounds[own + 1]])
+                found = values[low[k]:high[k]]
+                near.update((own, n, int(at[k]) - offset) for n, offset in found[possible[own][found[:, 0]]].tolist())
         best: dict[tuple[int, int], int] = {}
         for text, n, start in sorted(near):
             if best.get((text, n)) == 0:
                 continue
             item = self.items[n][1]
-            most = int(MAX_EDITS * len(item))
+            most = int(self.most[n])
             low, high = max(start, bounds[text]), min(start + len(item), bounds[text + 1])
             if high - low == len(item) and (words[low:high] == item).all():
                 edits = 0

@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from reelgraph.plans import catalog, feed, follows, history, points, quality, ratings, recommend, staff
+from reelgraph.plans import catalog, charts, feed, follows, growth, history, points, quality, ratings, recommend, staff
 from reelgraph.streaming import jobs
 
-MODULES = [ratings, catalog, quality, feed, follows, staff, points, recommend, history, jobs]
+MODULES = [ratings, catalog, quality, feed, follows, staff, points, recommend, history, charts, growth, jobs]
 TABLES = ["movie_ratings", "rating_lines", "movie_titles", "follows", "follow_loads", "weighted_edges",
           "employees", "departments", "points", "centroids"]
 

@@ -8,8 +8,8 @@ own share of all words.  The first word of a text follows a start mark.
 scores a corpus under its own counts, where every pair is known and no word backs off.
 So a text's score is a sum of logarithms, one for each of its pairs and one for each
 first word, and these keys cross the network only once: they are dealt by hash range,
-packed in sorted order, and each range is counted and looked up where it arrives.  The
-few keys that make up much of the corpus would fill their ranges; they are counted
+packed in sorted order, and each range is counted and looked up where it arrives.  Each
+text's sums return to one place in the same way.  The few keys that make up much of the corpus would fill their ranges; they are counted
 beforehand and looked up inside the tasks that read the texts.
 """
 
@@ -118,6 +118,12 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
+def _binary_rows(rows: list[tuple], names: list[str]) -> pa.Table:
+    fields = [(names[0], pa.int32()), *((name, pa.binary()) for name in names[1:])]
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.table([pa.array(c, t) for c, (_, t) in zip(columns, fields)], pa.schema(fields))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_words and the mean log probability of a word, for every doc_id.
 
@@ -148,11 +154,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
             rows = [(own, None, _pack(ids), _pack(n_words), _pack(sums))]
             rows += [(i, _pack(np.diff(keys[a:b], prepend=_U(0))), _pack(owners[a:b]), None, None)
                      for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)]
-            yield pa.RecordBatch.from_arrays(columns, ["range", "keys", "ids", "n_words", "sums"])
+            yield from _binary_rows(rows, ["range", "keys", "ids", "n_words", "sums"]).to_batches()
 
     def score(table: pa.Table) -> pa.Table:
-        keys, owners, out = [], [], [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        """Counts one range of keys, and sends what they add to each text on to the range of its doc_id."""
+        keys, owners, out = [], [], []
         for _, packed, ids, n_words, sums in zip(*(c.to_pylist() for c in table.columns)):
             if packed is None:
                 out.append((_unpack(ids, np.int64), _unpack(n_words, np.int64), _unpack(sums, np.float64)))
@@ -163,13 +169,26 @@ def score_documents(docs: DataFrame) -> DataFrame:
             different, at, n = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
             again = n[at] > 1  # the logarithm of one adds nothing
             ids, owner = np.unique(np.concatenate(owners)[again], return_inverse=True)
-            sums = np.bincount(owner, _logs(different, n)[at[again]], len(ids))
-            out.append((ids, np.zeros(len(ids), np.int64), sums))
-        return pa.table([np.concatenate(c) for c in zip(*out)], ["doc_id", "n_words", "sum"])
+            out.append((ids, np.zeros(len(ids), np.int64), np.bincount(owner, _logs(different, n)[at[again]], len(ids))))
+        columns = [np.concatenate(c) for c in zip(*out)]
+        spread = mix(columns[0].view(np.uint64))
+        order = np.argsort(spread)
+        cuts = np.concatenate([[0], np.searchsorted(spread[order], edges), [len(order)]])
+        rows = [(i, *(_pack(c[order[a:b]]) for c in columns)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        return _binary_rows(rows, ["range", "ids", "n_words", "sums"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        ids, n_words, sums = (np.concatenate([_unpack(x, kind) for x in table[name].to_pylist()])
+                              for name, kind in (("ids", np.int64), ("n_words", np.int64), ("sums", np.float64)))
+        ids, at = np.unique(ids, return_inverse=True)
+        n_words = np.bincount(at, n_words).astype(np.int64)
+        means = np.bincount(at, sums) / np.maximum(n_words, 1)
+        return pa.table([pa.array(ids, mask=ids == _NO_ID), n_words, pa.array(means, mask=n_words == 0)],
+                        ["doc_id", "n_words", "mean_log_p"])
 
     dealt = texts.mapInArrow(deal, "range int, keys binary, ids binary, n_words binary, sums binary")
-    sums = dealt.groupBy("range").applyInArrow(score, "doc_id bigint, n_words bigint, sum double")
-    return _means(sums.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))))
+    sums = dealt.groupBy("range").applyInArrow(score, "range int, ids binary, n_words binary, sums binary")
+    return sums.groupBy("range").applyInArrow(mean, "doc_id bigint, n_words bigint, mean_log_p double")
 
 
 def _means(sums: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ from reelgraph.operators.joins import broadcast_if_small
 from reelgraph.sources.tables import read_table
 
 BACKOFF = 0.4
-PLACES = 1 << 21     # words that a task handles at once
-RANGE = 1 << 22      # keys in one hash range, about
+PLACES = 1 << 20     # words that a task handles at once
+RANGE = 1 << 21      # keys in one hash range, about
 FREQUENT = 20_000    # a key is frequent if it is one in so many of the words that a task handles
 _U = np.uint64
 _START = _U(1)       # stands before the first word

@@ -38,6 +38,40 @@ def test_suggestions_with_split_accounts(spark):
     assert got == score
 
 
+def _joined_rows(node):
+    """The most rows that any join of an executed plan made."""
+    inner = [getattr(node, m)() for m in {"AdaptiveSparkPlanExec": ["executedPlan"], "ShuffleQueryStageExec": ["plan"],
+                                          "BroadcastQueryStageExec": ["plan"]}.get(node.getClass().getSimpleName(), [])]
+    below = inner + [node.children().apply(i) for i in range(node.children().size())]
+    own = node.metrics().apply("numOutputRows").value() if "Join" in node.nodeName() else 0
+    return max([own, *map(_joined_rows, below)])
+
+
+def test_suggestions_do_not_form_every_path_through_a_hub(spark):
+    links = [(a, 0) for a in range(1, 401)] + [(0, c) for c in range(301, 701)] + [(1, 2), (2, 500), (3, 301), (3, 302)]
+    df = follows.suggestions(spark.createDataFrame(links, "src bigint, dst bigint"), 3)
+    got = {}
+    for r in sorted(df.collect(), key=lambda r: (r.account_id, r.position)):
+        got.setdefault(r.account_id, []).append((r.suggested_id, r.score))
+    assert got[1] == [(500, 2), (301, 1), (302, 1)]
+    assert got[3] == [(303, 1), (304, 1), (305, 1)] and got[301] == [(302, 1), (303, 1), (304, 1)] and len(got) == 400
+    assert _joined_rows(df._jdf.queryExecution().executedPlan()) < 20_000     # of 160,000 paths
+
+
+@pytest.mark.parametrize("max_hubs", [0, 2, 16])
+def test_suggestions_are_the_same_with_any_number_of_hubs(spark, max_hubs):
+    links = {(a, b) for a in range(40) for b in range(40) if a != b and (a * 7 + b * b) % (3 if b < 4 or a < 4 else 17) == 0}
+    paths = {}
+    for a, b in links:
+        for b2, c in links:
+            if b == b2 and c != a and (a, c) not in links:
+                paths.setdefault(a, {}).setdefault(c, []).append(b)
+    want = {(a, i + 1, c, -n) for a, found in paths.items()
+            for i, (n, c) in enumerate(sorted((-len(mids), c) for c, mids in found.items())[:4])}
+    e = spark.createDataFrame(sorted(links), "src bigint, dst bigint")
+    assert {tuple(r) for r in follows.suggestions(e, 4, max_paths=20, max_hubs=max_hubs).collect()} == want
+
+
 def test_restartable_state_belongs_to_its_run(spark, tmp_path):
     e = spark.createDataFrame([(i, i + 1) for i in range(1, 8)], "src bigint, dst bigint")
     state = str(tmp_path / "state")

@@ -98,8 +98,8 @@ def foretold(links: DataFrame, cutoff: str, k: int = 10) -> DataFrame:
     known, new = links.filter(~is_new).select("src", "dst"), links.filter(is_new).select("src", "dst")
     accounts = materialize(new.select("src").distinct())
     pair = ["src", "dst"]
-    made = materialize(suggestions(known, k).select(F.col("account_id").alias("src"), F.col("suggested_id").alias("dst"))
-                                            .join(accounts, "src", "left_semi"))
+    made = materialize(suggestions(known, k, accounts=accounts)
+                       .select(F.col("account_id").alias("src"), F.col("suggested_id").alias("dst")))
     places, reach = popular_suggestions(known, accounts, k)
     reach = materialize(reach)
     hits = {"suggestions": new.join(made, pair, "left_semi"),

@@ -70,6 +70,8 @@ def test_suggestions_are_the_same_with_any_number_of_hubs(spark, max_hubs):
             for i, (n, c) in enumerate(sorted((-len(mids), c) for c, mids in found.items())[:4])}
     e = spark.createDataFrame(sorted(links), "src bigint, dst bigint")
     assert {tuple(r) for r in follows.suggestions(e, 4, max_paths=20, max_hubs=max_hubs).collect()} == want
+    few = follows.suggestions(e, 4, max_paths=20, max_hubs=max_hubs, accounts=spark.range(5, 9).toDF("src"))
+    assert {tuple(r) for r in few.collect()} == {r for r in want if 5 <= r[0] < 9}
 
 
 def test_restartable_state_belongs_to_its_run(spark, tmp_path):

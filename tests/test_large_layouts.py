@@ -1,8 +1,10 @@
 """Tables as folders of part files, hot accounts, and state that belongs to its run."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
+from reelgraph.operators.links import Links
 from reelgraph.plans import catalog, follows, ratings
 from reelgraph.sources import text
 from reelgraph.streaming import jobs
@@ -120,3 +122,16 @@ def test_graph_loops_without_broadcasts_give_the_same_distances(spark):
                  lambda n: G.hop_distances(edges, [1, 2], max_broadcast_rows=n)):
         small, shuffled = (sorted(tuple(r) for r in loop(n).collect()) for n in (1_000_000, 0))
         assert small == shuffled and len(small) > 10
+
+
+def test_edges_of_large_graphs_stay_where_they_are(spark):
+    edges = spark.createDataFrame([(i % 9, i) for i in range(60)] + [(0, i) for i in range(100, 130)], "src bigint, dst bigint")
+    values = spark.range(9).withColumn("value", F.col("id") * 2)
+    links = Links(edges, max_broadcast_vertices=0, max_edges_per_task=10)
+    sent = links.send(values)
+    assert sorted(tuple(r) for r in sent.select("src", "dst", "value").collect()) == sorted(
+        (r.src, r.dst, 2 * r.src) for r in edges.collect())
+    copies = G.for_every_salt(values.withColumnRenamed("id", "src"), links.hot).hint("merge")
+    plan = links.edges.join(copies, ["src", "salt"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
 from reelgraph.operators import structure
-from reelgraph.operators.iteration import materialize
+from reelgraph.operators.iteration import materialize, next_round
 from reelgraph.operators.ranking import global_positions
 from reelgraph.sources import tables
 
@@ -85,6 +85,21 @@ def synthetic_lognormal_graph(spark: SparkSession, folder: str, mu: float = 4.0,
     return g.select(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"), "weight")
 
 
+#: A vertex has over a hundred edges on average, so a few vertices already make a large task.
+VERTICES_PER_TASK = 10_000
+
+
+def drawn_edges(numbered: DataFrame, mu: float = 4.0, sigma: float = 1.3, seed: int = 0,
+                vertices_per_task: int = VERTICES_PER_TASK) -> DataFrame:
+    """Log-normal edges between the vertices whose ``number`` runs from 0 up, drawn for so many vertices in a task.
+
+    The vertices themselves are few bytes and often come in a single partition.
+    """
+    n = numbered.count()
+    spread = numbered.select(F.col("number").alias("id")).repartition(max(1, -(-n // vertices_per_task)), "id")
+    return next_round(G.lognormal_edges(spread, n, mu, sigma, seed, whole=F.floor))
+
+
 def distances_in_generated_graph(ids: DataFrame, source: int = SOURCE, mu: float = 4.0, sigma: float = 1.3,
                                  seed: int = 0) -> DataFrame:
     """A log-normal graph over the distinct ``id`` of ``ids``, and each vertex's distance from ``source``.
@@ -95,8 +110,7 @@ def distances_in_generated_graph(ids: DataFrame, source: int = SOURCE, mu: float
     numbered = materialize(global_positions(ids, [F.asc("id")])
                            .select("id", (F.col("position") - 1).alias("number")))
     start = numbered.filter(F.col("id") == source).first()
-    links = materialize(G.lognormal_edges(numbered.select(F.col("number").alias("id")), numbered.count(),
-                                          mu, sigma, seed, whole=F.floor))
+    links = drawn_edges(numbered, mu, sigma, seed)
     following = (links.join(numbered.select(F.col("number").alias("dst"), F.col("id").alias("target")), "dst")
                       .groupBy(F.col("src").alias("number")).agg(F.collect_list("target").alias("following")))
     distances = G.shortest_paths(links, start["number"] if start else -1).withColumnRenamed("id", "number")

@@ -7,6 +7,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelgraph.plans import feed, follows, ratings, recommend, weighted
 
@@ -60,6 +61,15 @@ def test_audience_ends_when_nobody_is_left(spark, tables):
     assert [tuple(r) for r in follows.widest_audience(spark, folder).collect()] == [(1, 1, 2, 2)]
 
 
+def test_edges_are_drawn_in_many_tasks(spark):
+    numbered = spark.range(200).withColumnRenamed("id", "number").coalesce(1)
+    spread = weighted.drawn_edges(numbered, mu=1.0, sigma=0.5, vertices_per_task=20)
+    per_task = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 5 and max(n for _, n in per_task) < spread.count() / 2
+    at_once = weighted.drawn_edges(numbered, mu=1.0, sigma=0.5)
+    assert sorted(spread.collect()) == sorted(at_once.collect())
+
+
 def test_generated_graph_and_its_distances(spark):
     ids = spark.range(0, 3000, 3)
     a = {r.id: r for r in weighted.distances_in_generated_graph(ids, mu=1.0, sigma=0.5).collect()}

@@ -43,39 +43,42 @@ FROM marked WHERE before IS DISTINCT FROM rating
 """
 
 
-def earlier_totals(ratings: DataFrame, key: str) -> DataFrame:
-    """``key``, loaded_at, and the number ``n`` and ``total`` of the key's ratings that arrived before that.
+def with_earlier(ratings: DataFrame, key: str, n: str, total: str) -> DataFrame:
+    """``ratings`` with the number ``n`` and ``total`` of the key's ratings that arrived before each one.
 
-    Ratings that arrived together are summed first.  Each hour's totals then run up to the
-    hour, and the moments within an hour are summed on their own, so a movie or account with
-    very many ratings is split over as many tasks as there are hours.
+    Each month's totals run up to the month, and the ratings within a month are summed on their
+    own, so a movie or account with very many ratings is split over as many tasks as there are
+    months.  The ratings themselves are shuffled once; those that arrived together are taken off
+    the running sums again.
     """
-    hour = F.unix_date(F.to_date("loaded_at")) * 24 + F.hour("loaded_at")
-    moments = (ratings.groupBy(key, "loaded_at").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-                      .withColumn("hour", hour))
+    rows = ratings.withColumn("month", F.year("loaded_at") * 12 + F.month("loaded_at"))
+    by_month = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (rows.groupBy(key, "month").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+                  .select(key, "month", F.coalesce(F.sum("n").over(by_month), F.lit(0)).alias("n_earlier"),
+                          F.coalesce(F.sum("total").over(by_month), F.lit(0)).alias("earlier")))
+    so_far = Window.partitionBy(key, "month").orderBy("loaded_at")
+    together = Window.partitionBy(key, "month", "loaded_at")
 
-    def before(window, column):
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    def before(value):
+        return value.over(so_far) - value.over(together)
 
-    by_hour = Window.partitionBy(key).orderBy("hour")
-    hours = (moments.groupBy(key, "hour").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-                    .select(key, "hour", before(by_hour, "n").alias("n_earlier"), before(by_hour, "total").alias("earlier")))
-    within = Window.partitionBy(key, "hour").orderBy("loaded_at")
-    return (moments.select(key, "hour", "loaded_at", before(within, "n").alias("n"), before(within, "total").alias("total"))
-                   .join(hours, [key, "hour"])
-                   .select(key, "loaded_at", (F.col("n") + F.col("n_earlier")).alias("n"),
-                           (F.col("total") + F.col("earlier")).alias("total")))
+    return (rows.withColumn(n, before(F.count(F.lit(1)))).withColumn(total, before(F.sum("rating")))
+                .join(months, [key, "month"])
+                .withColumn(n, F.col(n) + F.col("n_earlier")).withColumn(total, F.col(total) + F.col("earlier"))
+                .drop("month", "n_earlier", "earlier"))
 
 
 def in_context(ratings: DataFrame) -> DataFrame:
     """Every rating with the count and mean of what its movie and its account had when it arrived."""
     out = ratings.filter(F.col("rating").isNotNull()).select(*RATING_COLUMNS)
-    for name, key in (("movie", "movie_id"), ("user", "user_id")):
-        known = earlier_totals(out.select(key, "loaded_at", "rating"), key).select(
-            key, "loaded_at", F.col("n").alias(f"n_{name}_before"),
-            F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias(f"avg_{name}_before"))
-        out = out.join(known, [key, "loaded_at"])
-    return out.select(*RATING_COLUMNS, "n_movie_before", "avg_movie_before", "n_user_before", "avg_user_before")
+    for name, key in (("user", "user_id"), ("movie", "movie_id")):
+        out = with_earlier(out, key, f"n_{name}_before", f"total_{name}")
+
+    def mean(name):
+        n = F.col(f"n_{name}_before")
+        return F.when(n > 0, F.col(f"total_{name}") / n).alias(f"avg_{name}_before")
+
+    return out.select(*RATING_COLUMNS, "n_movie_before", mean("movie"), "n_user_before", mean("user"))
 
 
 def ratings_in_context(spark: SparkSession, folder: str) -> DataFrame:

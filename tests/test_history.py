@@ -33,6 +33,21 @@ def test_context_counts_only_what_arrived_before(spark):
                    (2, 1, 1): (0, None, 2, 4.5), (1, 1, 3): (4, 13 / 4, 3, 10 / 3)}
 
 
+def test_context_runs_on_from_month_to_month(spark):
+    rows = [(1, user, stars, date(2004, 1, 1), datetime(2004 + month // 12, month % 12 + 1, 3, 0, 0, second))
+            for month, second, user, stars in [(0, 0, 1, 5), (0, 1, 2, 3), (2, 0, 1, 1), (2, 0, 1, 2), (11, 0, 2, 4), (12, 0, 1, 4)]]
+    got = sorted(tuple(r)[4:] for r in history.in_context(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert [r[1:] for r in got] == [(0, None, 0, None), (1, 5.0, 0, None), (2, 4.0, 1, 5.0), (2, 4.0, 1, 5.0),
+                                    (4, 11 / 4, 1, 3.0), (5, 3.0, 3, 8 / 3)]
+
+
+def test_context_never_deals_ratings_out_by_moment(spark):
+    # Nearly every rating has a moment of its own, so each such exchange moves the whole table again.
+    plan = history.in_context(spark.createDataFrame([row(4, 1, 0)], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert exchanges and not [line for line in exchanges if "loaded_at" in line.split("hashpartitioning(")[1]]
+
+
 def test_no_ratings(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert history.periods(none).collect() == history.in_context(none).collect() == []

@@ -112,7 +112,7 @@ def distances_in_generated_graph(ids: DataFrame, source: int = SOURCE, mu: float
     start = numbered.filter(F.col("id") == source).first()
     links = drawn_edges(numbered, mu, sigma, seed)
     following = (links.join(numbered.select(F.col("number").alias("dst"), F.col("id").alias("target")), "dst")
-                      .groupBy(F.col("src").alias("number")).agg(F.collect_list("target").alias("following")))
+                      .groupBy(F.col("src").alias("number")).agg(F.sort_array(F.collect_list("target")).alias("following")))
     distances = G.shortest_paths(links, start["number"] if start else -1).withColumnRenamed("id", "number")
     at_source = F.when(F.col("id") == source, F.lit(0.0))
     return (numbered.join(following, "number", "left").join(distances, "number", "left")

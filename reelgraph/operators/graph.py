@@ -327,22 +327,33 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(both.alias("e")).select("e.u", "e.v")
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _beside_least(rows: DataFrame, least: DataFrame, max_edges_per_task: int) -> DataFrame:
+    """``rows`` (u, v) with the ``m`` that ``least`` (u, m, n) has for their ``u``.
+
+    In the end every vertex of a component hangs on one, so a join on ``u`` would put them all
+    in one task.  Vertices with more than ``max_edges_per_task`` rows are few and are broadcast.
+    """
+    hot = F.broadcast(least.filter(F.col("n") > max_edges_per_task))
+    others = rows.join(hot, "u", "left_anti").join(least.filter(F.col("n") <= max_edges_per_task), "u")
+    return rows.join(hot, "u").union(others).select("u", "v", "m")
+
+
+def _large_star(pairs: DataFrame, max_edges_per_task: int) -> DataFrame:
     both = _both_ways(pairs)
-    least = both.groupBy("u").agg(F.min("v").alias("m"))
-    return (both.filter(F.col("v") > F.col("u")).join(least, "u")
-                .select(F.col("v").alias("hi"), F.least("m", "u").alias("lo")).distinct())
+    least = both.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    return (_beside_least(both.filter(F.col("v") > F.col("u")), least, max_edges_per_task)
+            .select(F.col("v").alias("hi"), F.least("m", "u").alias("lo")).distinct())
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
+def _small_star(pairs: DataFrame, max_edges_per_task: int) -> DataFrame:
     smaller = _both_ways(pairs).filter(F.col("v") < F.col("u"))
-    least = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = (smaller.join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-                     .union(least.select(F.col("u").alias("hi"), F.col("m").alias("lo"))))
+    least = smaller.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    linked = (_beside_least(smaller, least, max_edges_per_task).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+              .union(least.select(F.col("u").alias("hi"), F.col("m").alias("lo"))))
     return linked.filter(F.col("hi") != F.col("lo")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100, max_edges_per_task: int = 100_000) -> DataFrame:
     """Weakly connected components, labelled by their smallest vertex id.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
@@ -359,11 +370,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
              .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
              .distinct())
     for _ in range(max_rounds):
-        pairs = next_round(_small_star(_large_star(pairs)))
+        pairs = next_round(_small_star(_large_star(pairs, max_edges_per_task), max_edges_per_task))
         # The steps leave the edges unchanged exactly when they form stars,
         # i.e. no edge points at a vertex that itself points further.
         inner = pairs.select(F.col("hi").alias("lo")).distinct()
-        if pairs.join(inner, "lo", "left_semi").isEmpty():
+        if pairs.select("lo").distinct().join(inner, "lo", "left_semi").isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

@@ -40,13 +40,13 @@ def test_suggestions_with_split_accounts(spark):
     assert got == score
 
 
-def _joined_rows(node):
+def _joined_rows(node, kind="Join"):
     """The most rows that any join of an executed plan made."""
-    inner = [getattr(node, m)() for m in {"AdaptiveSparkPlanExec": ["executedPlan"], "ShuffleQueryStageExec": ["plan"],
+    inner = [getattr(node, m)() for m in {"AdaptiveSparkPlanExec": ["executedPlan"], "ShuffleQueryStageExec": ["plan"], "ResultQueryStageExec": ["plan"],
                                           "BroadcastQueryStageExec": ["plan"]}.get(node.getClass().getSimpleName(), [])]
     below = inner + [node.children().apply(i) for i in range(node.children().size())]
-    own = node.metrics().apply("numOutputRows").value() if "Join" in node.nodeName() else 0
-    return max([own, *map(_joined_rows, below)])
+    own = node.metrics().apply("numOutputRows").value() if kind in node.nodeName() else 0
+    return max([own, *(_joined_rows(n, kind) for n in below)])
 
 
 def test_suggestions_do_not_form_every_path_through_a_hub(spark):
@@ -135,3 +135,18 @@ def test_edges_of_large_graphs_stay_where_they_are(spark):
     plan = links.edges.join(copies, ["src", "salt"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_components_never_gather_the_links_of_a_hub(spark, monkeypatch):
+    rounds, write = [], G.next_round
+    monkeypatch.setattr(G, "next_round", lambda df: rounds.append(df) or write(df))
+    links = [(0, k) for k in range(1, 401)] + [(k, k + 1) for k in range(500, 505)] + [(900, k) for k in range(600, 700)]
+    e = spark.createDataFrame(links, "src bigint, dst bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {r.id: r.component_id for r in G.connected_components(e, max_edges_per_task=50).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {v: 0 if v < 500 else 500 if v < 600 else 600 for link in links for v in link}
+    assert max(_joined_rows(df._jdf.queryExecution().executedPlan(), "SortMergeJoin") for df in rounds) < 200

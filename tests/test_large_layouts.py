@@ -1,11 +1,13 @@
 """Tables as folders of part files, hot accounts, and state that belongs to its run."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
 from reelgraph.operators.links import Links
-from reelgraph.plans import catalog, follows, ratings
+from reelgraph.plans import catalog, follows, ratings, recommend
 from reelgraph.sources import text
 from reelgraph.streaming import jobs
 from table_schemas import RATING_SCHEMA, TITLE_SCHEMA
@@ -150,3 +152,12 @@ def test_components_never_gather_the_links_of_a_hub(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == {v: 0 if v < 500 else 500 if v < 600 else 600 for link in links for v in link}
     assert max(_joined_rows(df._jdf.queryExecution().executedPlan(), "SortMergeJoin") for df in rounds) < 200
+
+
+def test_movie_pairs_are_dealt_over_enough_tasks(spark):
+    r = spark.createDataFrame([(m, u) for u in range(30) for m in range(10)], "movie_id bigint, user_id bigint")
+    df = recommend.co_rated(r, 20, max_pairs_per_task=50)         # of 1,350 pairs
+    assert {tuple(x) for x in df.collect()} == {(a, b, 30) for b in range(10) for a in range(b)}
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    tasks = {int(n) for n in re.findall(r"hashpartitioning\(user_id#\w+, ca#\w+, cb#\w+, (\d+)\)", plan)}
+    assert tasks == {27}

@@ -1,7 +1,9 @@
 """Tables as folders of part files, hot accounts, and state that belongs to its run."""
 
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +176,23 @@ def test_movie_pairs_are_dealt_over_enough_tasks(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     tasks = {int(n) for n in re.findall(r"hashpartitioning\(user_id#\w+, ca#\w+, cb#\w+, (\d+)\)", plan)}
     assert tasks == {27}
+
+
+def test_best_movies_are_found_without_scoring_all():
+    rng = np.random.default_rng(1)
+    ids, bias = np.arange(0, 60_000, 3), rng.normal(0, 0.4, 20_000).round(2)
+    factors, users, base = rng.normal(0, 0.05, (20_000, 4)), rng.normal(0, 0.3, (500, 4)), np.zeros(500)
+    users[0] *= 0                                                        # ties between equal biases
+    rated = [rng.choice(ids, 30) for _ in users]
+    rated[1] = ids[np.argsort(-bias)][:3000]                             # has seen all that come first
+    rated[2] = ids[5:]
+    tracemalloc.start()
+    found = recommend.best_unrated(users, base, rated, ids, factors, bias, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    got = {rows[0]: movies.tolist() for rows, movies, _ in found}
+    for u in range(50):
+        scores = users[u] @ factors.T + bias
+        scores[np.isin(ids, rated[u])] = -np.inf
+        assert got[u] == [ids[m] for m in np.lexsort((ids, -scores))[:10] if np.isfinite(scores[m])]
+    assert len(got[2]) == 5 and len(got) == 500 and peak < 40e6          # all scores take 80 MB

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
+from reelgraph.operators import iteration
 from reelgraph.operators.links import Links
 from reelgraph.plans import catalog, follows, ratings, recommend
 from reelgraph.sources import text
@@ -178,6 +179,17 @@ def test_movie_pairs_are_dealt_over_enough_tasks(spark):
     assert tasks == {27}
 
 
+def test_pair_counts_are_summed_in_enough_tasks(spark, tables, monkeypatch):
+    written, write = [], iteration.materialize
+    monkeypatch.setattr(iteration, "materialize", lambda df: written.append(df._jdf.queryExecution().executedPlan().toString())
+                        or write(df))
+    folder = tables(movie_ratings=([(m, u, 3, None, None) for u in range(30) for m in range(10)], RATING_SCHEMA))
+    df = recommend.co_rated_movie_pairs(spark, folder, max_pairs_per_task=50)         # of 1,350 pairs
+    assert {tuple(x) for x in df.collect()} == {(a, b, 30) for b in range(10) for a in range(b)}
+    assert re.search(r"hashpartitioning\(movie_a#\w+, movie_b#\w+, 27\)", written[-1])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_best_movies_are_found_without_scoring_all():
     rng = np.random.default_rng(1)
     ids, bias = np.arange(0, 60_000, 3), rng.normal(0, 0.4, 20_000).round(2)
